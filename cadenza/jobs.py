@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.plans import reports
+from cadenza.plans import catalog, reports
 from cadenza.sources.tables import TableFolder
 
 
@@ -54,3 +54,76 @@ def distinct_albums(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_by_album(spark: SparkSession, folder: str) -> DataFrame:
     return reports.count_by_album(TableFolder(spark, folder).track_facts)
+
+
+# Analyses of the stored catalogue.
+
+def weekly_top_releases(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.weekly_top_releases(TableFolder(spark, folder).track_details)
+
+
+def releases_per_week(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.releases_per_week(TableFolder(spark, folder).track_details)
+
+
+def feature_popularity_corr(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.feature_popularity_corr(_baseline(TableFolder(spark, folder)))
+
+
+def artist_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.artist_feature_profile(_baseline(TableFolder(spark, folder)))
+
+
+def album_feature_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return catalog.album_feature_summary(t.audio_features, t.track_details)
+
+
+def feature_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.feature_histograms(TableFolder(spark, folder).audio_features)
+
+
+def market_availability(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.market_availability(TableFolder(spark, folder).track_details)
+
+
+def market_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.market_gaps(TableFolder(spark, folder).track_details)
+
+
+def incomplete_albums(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return catalog.incomplete_albums(t.new_releases, t.audio_features, t.track_details)
+
+
+def orphan_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return catalog.orphan_tracks(t.new_releases, t.audio_features, t.track_details)
+
+
+def duplicate_recordings(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.duplicate_recordings(TableFolder(spark, folder).track_details)
+
+
+def track_artist_credits(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.track_artist_credits(TableFolder(spark, folder).track_details)
+
+
+def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.collaboration_components(TableFolder(spark, folder).track_details)
+
+
+def artist_release_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.artist_release_cadence(TableFolder(spark, folder).new_releases)
+
+
+def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.approx_distinct_counts(TableFolder(spark, folder).track_details)
+
+
+def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.approx_feature_quantiles(TableFolder(spark, folder).audio_features)
+
+
+def approx_top_artists(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.top_artists(TableFolder(spark, folder).track_details)
