@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.plans import catalog, reports
+from cadenza.plans import catalog, landing, reports
+from cadenza.sources import responses as landed
 from cadenza.sources.tables import TableFolder
 
 
@@ -127,3 +128,75 @@ def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_artists(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.top_artists(TableFolder(spark, folder).track_details)
+
+
+# Queries over the landed responses.
+
+def response_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.response_rejects(TableFolder(spark, folder).responses)
+
+
+def latest_valid_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.latest_valid_responses(TableFolder(spark, folder).responses)
+
+
+def src_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.src_categories(TableFolder(spark, folder).responses)
+
+
+def src_artist_search(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.src_artist_search(TableFolder(spark, folder).responses)
+
+
+def src_artist_top_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.src_artist_top_tracks(TableFolder(spark, folder).responses)
+
+
+def extract_incremental_cursor(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return landing.extract_incremental_cursor(t.responses, t.track_details)
+
+
+def feed_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.feed_key_violations(TableFolder(spark, folder).responses)
+
+
+def album_track_wide(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.album_track_wide(TableFolder(spark, folder).responses)
+
+
+def popularity_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.popularity_changes(TableFolder(spark, folder).responses)
+
+
+def track_popularity_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return landing.track_popularity_history(t.responses, t.track_details)
+
+
+def album_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return landing.album_attribute_drift(t.responses, t.new_releases)
+
+
+def refresh_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return landing.refresh_candidates(t.responses, t.track_details)
+
+
+def artist_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return landing.artist_name_variants(t.responses, t.new_releases)
+
+
+def feed_presence(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return landing.feed_presence(t.responses, t.new_releases)
+
+
+def response_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.response_error_rates(TableFolder(spark, folder).responses)
+
+
+def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.run_outcomes(TableFolder(spark, folder).pipeline_logs)

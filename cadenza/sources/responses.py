@@ -196,3 +196,51 @@ def track_bodies(valid_tracks: DataFrame) -> DataFrame:
     request_key, fetched_at and landed_at."""
     typed = F.try_variant_get(parsed_body(), "$", schemas.TRACK)
     return valid_tracks.select("request_key", "fetched_at", "landed_at", typed.alias("t"))
+
+
+# Reference SQL (DuckDB dialect): the same validation rules written with
+# DuckDB's own JSON functions, as a common table expression ``classified``
+# over the ``responses`` view, adding ``reason`` (NULL for usable rows).
+CLASSIFIED_RESPONSES_SQL = r"""
+classified AS (
+  SELECT *, CASE
+    WHEN endpoint IS NULL OR endpoint NOT IN ('categories', 'new_releases', 'album_tracks',
+         'artist_search', 'artist_top_tracks', 'audio_features', 'track') THEN 'endpoint'
+    WHEN body IS NULL OR regexp_full_match(body, '\s*') THEN 'empty'
+    WHEN NOT json_valid(body) THEN 'not_json'
+    WHEN json_type(body) = 'OBJECT' AND json_exists(body, '$.error') THEN 'error'
+    WHEN json_type(body) <> 'OBJECT' THEN 'shape'
+    WHEN endpoint = 'categories'
+         AND coalesce(json_type(body, '$.categories.items'), '') <> 'ARRAY' THEN 'shape'
+    WHEN endpoint = 'new_releases'
+         AND coalesce(json_type(body, '$.albums.items'), '') <> 'ARRAY' THEN 'shape'
+    WHEN endpoint = 'album_tracks'
+         AND coalesce(json_type(body, '$.items'), '') <> 'ARRAY' THEN 'shape'
+    WHEN endpoint = 'artist_search'
+         AND coalesce(json_type(body, '$.artists.items'), '') <> 'ARRAY' THEN 'shape'
+    WHEN endpoint = 'artist_top_tracks'
+         AND coalesce(json_type(body, '$.tracks'), '') <> 'ARRAY' THEN 'shape'
+    WHEN endpoint IN ('audio_features', 'track')
+         AND coalesce(json_type(body, '$.id'), '') <> 'VARCHAR' THEN 'shape'
+    WHEN endpoint IN ('audio_features', 'track')
+         AND json_extract_string(body, '$.id') IS DISTINCT FROM request_key THEN 'key_mismatch'
+  END AS reason
+  FROM responses),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY endpoint, request_key
+                                 ORDER BY fetched_at DESC, landed_at DESC, body DESC) AS _rn
+    FROM classified WHERE reason IS NULL) WHERE _rn = 1)
+"""
+
+RESPONSE_REJECTS_SQL = "WITH " + CLASSIFIED_RESPONSES_SQL + """
+SELECT endpoint, request_key, fetched_at, landed_at, reason FROM classified
+WHERE reason IS NOT NULL
+"""
+
+LATEST_VALID_RESPONSES_SQL = "WITH " + CLASSIFIED_RESPONSES_SQL + """
+SELECT l.endpoint, l.request_key, l.fetched_at, l.landed_at, l.body, c.n AS rows_seen
+FROM latest l JOIN (SELECT endpoint, request_key, count(*) AS n FROM responses
+                    GROUP BY ALL) c
+  ON l.endpoint = c.endpoint AND l.request_key = c.request_key
+"""
