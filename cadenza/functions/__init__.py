@@ -9,6 +9,7 @@ from cadenza.functions.text import (
     lower_text,
     normalised_name,
     pg_array_elements,
+    pg_array_text,
     round_half_even,
 )
 
@@ -18,6 +19,7 @@ __all__ = [
     "lower_text",
     "normalised_name",
     "pg_array_elements",
+    "pg_array_text",
     "release_date_from_text",
     "round_half_even",
     "week_start",

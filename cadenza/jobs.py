@@ -10,7 +10,14 @@ DataFrame; nothing is collected. Jobs that write tables live in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
+
+from cadenza.operators.profile import profile
+from cadenza.pipelines import releases
+from cadenza.pipelines.export import export_track_facts_csv
+from cadenza.pipelines.shapes import track_fact_rows
+from cadenza.session import fresh_folder
+from cadenza.sinks.store import fresh_store
 from cadenza.plans import catalog, landing, reports
 from cadenza.sources import responses as landed
 from cadenza.sources.tables import TableFolder
@@ -200,3 +207,33 @@ def response_error_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return landing.run_outcomes(TableFolder(spark, folder).pipeline_logs)
+
+
+# Profiling.
+
+def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return profile(TableFolder(spark, folder).track_facts)
+
+
+# Jobs that write new tables into a fresh store under the shared folder and
+# return what they wrote, read back.
+
+def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    store = fresh_store(spark, "reports")
+    return releases.refresh_reports(store, t.audio_features, t.track_details)
+
+
+def track_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined track facts of the landed responses as CSV, read back."""
+    responses = TableFolder(spark, folder).responses
+    tracks = landing.latest_tracks(responses)
+    features = landing.latest_features(responses)
+    rows = track_fact_rows(tracks, features, run_time(responses))
+    return export_track_facts_csv(rows, fresh_folder(spark, "track-csv"))
+
+
+def run_time(responses: DataFrame):
+    """A deterministic run time for jobs given only landed data: the last
+    landing time."""
+    return responses.agg(F.max("landed_at")).collect()[0][0]

@@ -163,10 +163,14 @@ def album_fields(album: Column) -> list[Column]:
     ]
 
 
-def latest_feed_albums(valid_feed: DataFrame) -> DataFrame:
+def latest_feed_albums(valid_feed: DataFrame, keep_null_ids: bool = False) -> DataFrame:
     """Each album id listed by the feed with the entry of the latest poll
-    listing it (greatest fetched_at, then landed_at, then body)."""
-    entries = feed_entries(valid_feed).where(F.col("album.id").isNotNull())
+    listing it (greatest fetched_at, then landed_at, then body). Entries
+    without an id are dropped, or kept as one NULL group on request (so a
+    keyed load can refuse them)."""
+    entries = feed_entries(valid_feed)
+    if not keep_null_ids:
+        entries = entries.where(F.col("album.id").isNotNull())
     order = _latest_struct()
     return (entries.groupBy(F.col("album.id").alias("album_id"))
             .agg(F.max_by("album", order).alias("album"),
