@@ -21,6 +21,8 @@ from cadenza.sinks.store import fresh_store
 from cadenza.plans import catalog, landing, reports
 from cadenza.sources import responses as landed
 from cadenza.sources.tables import TableFolder
+from cadenza.streaming import jobs as stream_jobs
+from cadenza.streaming.landing import landing_stream
 
 
 def _baseline(t: TableFolder) -> DataFrame:
@@ -237,3 +239,18 @@ def run_time(responses: DataFrame):
     """A deterministic run time for jobs given only landed data: the last
     landing time."""
     return responses.agg(F.max("landed_at")).collect()[0][0]
+
+
+# Stream jobs over the given folder's responses file, run until everything
+# landed so far is processed.
+
+def stream_response_health(spark: SparkSession, folder: str) -> DataFrame:
+    store = fresh_store(spark, "health")
+    stream = landing_stream(spark, folder, pattern="responses.parquet")
+    return stream_jobs.stream_response_health(stream, store)
+
+
+def stream_album_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    store = fresh_store(spark, "first-seen")
+    stream = landing_stream(spark, folder, pattern="responses.parquet")
+    return stream_jobs.stream_album_first_seen(stream, store)
