@@ -18,7 +18,7 @@ from cadenza.pipelines.export import export_track_facts_csv
 from cadenza.pipelines.shapes import track_fact_rows
 from cadenza.session import fresh_folder
 from cadenza.sinks.store import fresh_store
-from cadenza.plans import catalog, landing, reports
+from cadenza.plans import catalog, landing, models, reports
 from cadenza.sources import responses as landed
 from cadenza.sources.tables import TableFolder
 from cadenza.streaming import jobs as stream_jobs
@@ -254,3 +254,17 @@ def stream_album_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     store = fresh_store(spark, "first-seen")
     stream = landing_stream(spark, folder, pattern="responses.parquet")
     return stream_jobs.stream_album_first_seen(stream, store)
+
+
+# Learning from audio features.
+
+def popularity_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.popularity_model(_baseline(TableFolder(spark, folder)))
+
+
+def hit_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.hit_classifier(_baseline(TableFolder(spark, folder)))
+
+
+def similar_artists(spark: SparkSession, folder: str) -> DataFrame:
+    return models.similar_artists(_baseline(TableFolder(spark, folder)))
