@@ -209,10 +209,23 @@ def artist_release_cadence(new_releases: DataFrame) -> DataFrame:
     return summary.join(gaps, "artist_id", "left")
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL values of every column (HyperLogLog++,
-    relative standard deviation ``rsd``), in one pass."""
-    one = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(c) for c in df.columns])
+def approx_distinct_counts(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL values of every column, in one pass.
+
+    Each column feeds a HyperLogLog sketch with 2^``lg_k`` slots (relative
+    standard error about 0.8% at 14; small counts are exact). Sketches are
+    compact binary buffers merged per task and then across tasks. Columns
+    of types the sketch does not take are counted by their text form, which
+    is distinct exactly when the values are."""
+    sketchable = ("string", "int", "bigint")
+
+    def value(c: str):
+        col = F.col(f"`{c}`")
+        kind = df.schema[c].dataType.simpleString()
+        return col if kind in sketchable else col.cast("string")
+
+    one = df.agg(*[F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value(c), lg_k)),
+                              F.lit(0)).alias(c) for c in df.columns])
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"),
                               F.col(f"`{c}`").cast("double").alias("approx_distinct"))
                      for c in df.columns])
