@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators.profile import profile
+from cadenza.operators.profile import first_last_rows, profile
 from cadenza.pipelines import releases
 from cadenza.pipelines.export import export_track_facts_csv
 from cadenza.pipelines.shapes import track_fact_rows
@@ -268,3 +268,18 @@ def hit_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_artists(spark: SparkSession, folder: str) -> DataFrame:
     return models.similar_artists(_baseline(TableFolder(spark, folder)))
+
+
+# Side outputs and increments.
+
+def least_popular_track(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.least_popular_track(_baseline(TableFolder(spark, folder)))
+
+
+def integrity_head_tail(spark: SparkSession, folder: str) -> DataFrame:
+    return first_last_rows(TableFolder(spark, folder).track_facts, "track_id")
+
+
+def extract_incremental_keys(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return landing.extract_incremental_keys(t.audio_features, t.processed_ids)

@@ -77,8 +77,9 @@ def extract_full(source: DataFrame, columns: list[str]) -> DataFrame:
 def extract_incremental_keys(source: DataFrame, target: DataFrame, key: str = "id"
                              ) -> DataFrame:
     """Source rows whose non-NULL key is absent from the target."""
-    return source.where(F.col(key).isNotNull()).join(
-        target.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+    return (source.where(F.col(key).isNotNull())
+            .join(target.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+            .select(*source.columns))
 
 
 def feed_key_violations(responses: DataFrame) -> DataFrame:
@@ -511,3 +512,8 @@ WHERE s_tracks IS DISTINCT FROM tracks
 UNION ALL SELECT album_id, 'artist_id', artist_id, artist FROM j
 WHERE artist_id IS DISTINCT FROM artist
 """
+
+EXTRACT_INCREMENTAL_KEYS_SQL = """
+SELECT * FROM audio_features f
+WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM processed_ids p WHERE p.id = f.id)
+"""

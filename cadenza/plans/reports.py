@@ -199,3 +199,8 @@ DISTINCT_ALBUMS_SQL = "SELECT DISTINCT album FROM track_facts"
 COUNT_BY_ALBUM_SQL = """
 SELECT album, count(*) AS match_count FROM track_facts WHERE album IS NOT NULL GROUP BY album
 """
+
+LEAST_POPULAR_TRACK_SQL = f"""
+SELECT * FROM ({TRACK_BASELINE_SQL}) b WHERE popularity IS NOT NULL
+ORDER BY popularity, track_id LIMIT 1
+"""

@@ -20,6 +20,7 @@ CASES = [
     (jobs.response_error_rates, landing.RESPONSE_ERROR_RATES_SQL),
     (jobs.run_outcomes, landing.RUN_OUTCOMES_SQL),
     (jobs.album_attribute_drift, landing.ALBUM_ATTRIBUTE_DRIFT_SQL),
+    (jobs.extract_incremental_keys, landing.EXTRACT_INCREMENTAL_KEYS_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     (jobs.sort_by_popularity, reports.SORT_BY_POPULARITY_SQL),
     (jobs.distinct_albums, reports.DISTINCT_ALBUMS_SQL),
     (jobs.count_by_album, reports.COUNT_BY_ALBUM_SQL),
+    (jobs.least_popular_track, reports.LEAST_POPULAR_TRACK_SQL),
 ]
 
 
