@@ -384,3 +384,32 @@ m AS (SELECT artist_id, CAST(quantile_cont(gap, 0.5) AS DOUBLE) AS median_gap_da
       FROM g WHERE gap IS NOT NULL GROUP BY artist_id)
 SELECT s.*, m.median_gap_days FROM s LEFT JOIN m ON s.artist_id = m.artist_id
 """
+
+_MARKET_LISTS = """
+WITH m AS (
+  SELECT id, album_id,
+         CASE WHEN json_valid(available_markets) AND json_type(available_markets) = 'ARRAY'
+              AND NOT EXISTS (SELECT 1 FROM (SELECT unnest(from_json(available_markets, '["JSON"]'))
+                              AS e) WHERE json_type(e) <> 'VARCHAR' OR e IS NULL)
+              THEN from_json(available_markets, '["VARCHAR"]') END AS t,
+         CASE WHEN json_valid(album_available_markets)
+              AND json_type(album_available_markets) = 'ARRAY'
+              AND NOT EXISTS (SELECT 1 FROM (SELECT unnest(from_json(album_available_markets,
+                              '["JSON"]')) AS e) WHERE json_type(e) <> 'VARCHAR' OR e IS NULL)
+              THEN from_json(album_available_markets, '["VARCHAR"]') END AS a
+  FROM track_details)
+"""
+
+MARKET_AVAILABILITY_SQL = _MARKET_LISTS + """
+SELECT market, count(DISTINCT id) AS track_count, count(DISTINCT album_id) AS album_count
+FROM (SELECT id, album_id, unnest(list_distinct(t)) AS market FROM m WHERE t IS NOT NULL)
+GROUP BY market
+"""
+
+MARKET_GAPS_SQL = _MARKET_LISTS + """,
+g AS (SELECT id, album_id,
+             list_sort(list_distinct(list_filter(a, lambda x: NOT list_contains(t, x)))) AS missing
+      FROM m WHERE t IS NOT NULL AND a IS NOT NULL)
+SELECT id, album_id, missing, CAST(len(missing) AS INTEGER) AS missing_count
+FROM g WHERE len(missing) > 0
+"""

@@ -517,3 +517,66 @@ EXTRACT_INCREMENTAL_KEYS_SQL = """
 SELECT * FROM audio_features f
 WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM processed_ids p WHERE p.id = f.id)
 """
+
+FEED_KEY_VIOLATIONS_SQL = _WITH + _FEED_ENTRIES + """
+SELECT json_extract_string(e, '$.id') AS album_id, count(*) AS entries,
+       count(DISTINCT json(e)) AS versions, min(fetched_at) AS first_fetched_at,
+       max(fetched_at) AS last_fetched_at
+FROM fe GROUP BY 1 HAVING json_extract_string(e, '$.id') IS NULL OR count(*) > 1
+"""
+
+_LATEST_OF = """,
+lf AS (SELECT * FROM (SELECT json_extract_string(e, '$.id') AS album_id, e,
+         row_number() OVER (PARTITION BY json_extract_string(e, '$.id')
+                            ORDER BY fetched_at DESC, landed_at DESC, body DESC) AS rn
+       FROM (SELECT fetched_at, landed_at, body,
+                    unnest(from_json(json_extract(body, '$.albums.items'), '["JSON"]')) AS e
+             FROM classified WHERE reason IS NULL AND endpoint = 'new_releases'))
+       WHERE rn = 1 AND album_id IS NOT NULL),
+li AS (SELECT request_key AS album_id,
+              unnest(from_json(json_extract(body, '$.items'), '["JSON"]')) AS it
+       FROM latest WHERE endpoint = 'album_tracks'),
+af AS (SELECT request_key AS track_id,
+              TRY_CAST(json_extract(body, '$.acousticness') AS DOUBLE) AS acousticness,
+              TRY_CAST(json_extract(body, '$.danceability') AS DOUBLE) AS danceability,
+              TRY_CAST(json_extract(body, '$.energy') AS DOUBLE) AS energy,
+              TRY_CAST(json_extract(body, '$.instrumentalness') AS DOUBLE) AS instrumentalness,
+              TRY_CAST(json_extract(body, '$.liveness') AS DOUBLE) AS liveness,
+              TRY_CAST(json_extract(body, '$.loudness') AS DOUBLE) AS loudness,
+              TRY_CAST(json_extract(body, '$.speechiness') AS DOUBLE) AS speechiness,
+              TRY_CAST(json_extract(body, '$.tempo') AS DOUBLE) AS tempo,
+              TRY_CAST(json_extract(body, '$.valence') AS DOUBLE) AS valence
+       FROM latest WHERE endpoint = 'audio_features'),
+tr AS (SELECT request_key AS track_id,
+              TRY_CAST(json_extract(body, '$.popularity') AS INTEGER) AS popularity
+       FROM latest WHERE endpoint = 'track')
+"""
+
+ALBUM_TRACK_WIDE_SQL = _WITH + _LATEST_OF + """
+SELECT json_extract_string(lf.e, '$.name') AS album_name, lf.album_id,
+       json_extract_string(lf.e, '$.release_date') AS release_date,
+       TRY_CAST(json_extract(lf.e, '$.total_tracks') AS INTEGER) AS total_tracks,
+       json_extract_string(lf.e, '$.artists[0].name') AS artist_name,
+       json_extract_string(lf.e, '$.artists[0].id') AS artist_id,
+       json_extract_string(li.it, '$.name') AS track_name,
+       json_extract_string(li.it, '$.id') AS track_id,
+       af.acousticness, af.danceability, af.energy, af.instrumentalness, af.liveness,
+       af.loudness, af.speechiness, af.tempo, af.valence, tr.popularity
+FROM lf JOIN li ON lf.album_id = li.album_id
+JOIN af ON af.track_id = json_extract_string(li.it, '$.id')
+JOIN tr ON tr.track_id = json_extract_string(li.it, '$.id')
+"""
+
+REFRESH_CANDIDATES_SQL = _WITH + """,
+cut AS (SELECT max(fetched_at) AS t FROM responses),
+f AS (SELECT request_key AS id, max(fetched_at) AS fetched
+      FROM classified WHERE reason IS NULL AND endpoint = 'track'
+        AND fetched_at <= (SELECT t FROM cut) GROUP BY 1),
+s AS (SELECT d.id, d.album_id,
+             greatest(CASE WHEN d.extracted_at <= (SELECT t FROM cut) THEN d.extracted_at END,
+                      f.fetched) AS last_observed_at
+      FROM track_details d LEFT JOIN f ON d.id = f.id WHERE d.id IS NOT NULL)
+SELECT id, album_id, last_observed_at FROM s
+WHERE last_observed_at IS NULL
+   OR last_observed_at < (SELECT t FROM cut) - INTERVAL 30 DAY
+"""

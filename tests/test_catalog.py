@@ -19,6 +19,8 @@ CASES = [
     (jobs.orphan_tracks, catalog.ORPHAN_TRACKS_SQL),
     (jobs.duplicate_recordings, catalog.DUPLICATE_RECORDINGS_SQL),
     (jobs.artist_release_cadence, catalog.ARTIST_RELEASE_CADENCE_SQL),
+    (jobs.market_availability, catalog.MARKET_AVAILABILITY_SQL),
+    (jobs.market_gaps, catalog.MARKET_GAPS_SQL),
 ]
 
 

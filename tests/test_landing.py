@@ -21,6 +21,9 @@ CASES = [
     (jobs.run_outcomes, landing.RUN_OUTCOMES_SQL),
     (jobs.album_attribute_drift, landing.ALBUM_ATTRIBUTE_DRIFT_SQL),
     (jobs.extract_incremental_keys, landing.EXTRACT_INCREMENTAL_KEYS_SQL),
+    (jobs.feed_key_violations, landing.FEED_KEY_VIOLATIONS_SQL),
+    (jobs.album_track_wide, landing.ALBUM_TRACK_WIDE_SQL),
+    (jobs.refresh_candidates, landing.REFRESH_CANDIDATES_SQL),
 ]
 
 
