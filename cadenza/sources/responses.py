@@ -248,3 +248,46 @@ FROM latest l JOIN (SELECT endpoint, request_key, count(*) AS n FROM responses
                     GROUP BY ALL) c
   ON l.endpoint = c.endpoint AND l.request_key = c.request_key
 """
+
+
+def release_date_sql(text: str) -> str:
+    """DuckDB expression turning release-date text into a date, as
+    ``functions.release_date_from_text`` does."""
+    return rf"""CASE WHEN {text} LIKE '0000%' THEN NULL
+     WHEN regexp_full_match({text}, '\d{{4}}') THEN TRY_CAST({text} || '-01-01' AS DATE)
+     WHEN regexp_full_match({text}, '\d{{4}}-\d{{2}}') THEN TRY_CAST({text} || '-01' AS DATE)
+     WHEN regexp_full_match({text}, '\d{{4}}-\d{{2}}-\d{{2}}') THEN TRY_CAST({text} AS DATE)
+END"""
+
+
+# Common table expressions over ``classified``/``latest``: ``lf`` the latest
+# feed entry per album id over every usable feed response, ``la`` album ids
+# with a usable listing, ``li`` the items of each album's latest listing,
+# ``af`` the nine features and ``tb`` the full body of each track's latest
+# usable response.
+LATEST_BODIES_SQL = """,
+lf AS (SELECT * FROM (SELECT json_extract_string(e, '$.id') AS album_id, e,
+         row_number() OVER (PARTITION BY json_extract_string(e, '$.id')
+                            ORDER BY fetched_at DESC, landed_at DESC, body DESC) AS rn
+       FROM (SELECT fetched_at, landed_at, body,
+                    unnest(from_json(json_extract(body, '$.albums.items'), '["JSON"]')) AS e
+             FROM classified WHERE reason IS NULL AND endpoint = 'new_releases'))
+       WHERE rn = 1 AND album_id IS NOT NULL),
+la AS (SELECT request_key AS album_id FROM latest WHERE endpoint = 'album_tracks'),
+li AS (SELECT request_key AS album_id,
+              unnest(from_json(json_extract(body, '$.items'), '["JSON"]')) AS it
+       FROM latest WHERE endpoint = 'album_tracks'),
+af AS (SELECT request_key AS track_id,
+              TRY_CAST(json_extract(body, '$.acousticness') AS DOUBLE) AS acousticness,
+              TRY_CAST(json_extract(body, '$.danceability') AS DOUBLE) AS danceability,
+              TRY_CAST(json_extract(body, '$.energy') AS DOUBLE) AS energy,
+              TRY_CAST(json_extract(body, '$.instrumentalness') AS DOUBLE) AS instrumentalness,
+              TRY_CAST(json_extract(body, '$.liveness') AS DOUBLE) AS liveness,
+              TRY_CAST(json_extract(body, '$.loudness') AS DOUBLE) AS loudness,
+              TRY_CAST(json_extract(body, '$.speechiness') AS DOUBLE) AS speechiness,
+              TRY_CAST(json_extract(body, '$.tempo') AS DOUBLE) AS tempo,
+              TRY_CAST(json_extract(body, '$.valence') AS DOUBLE) AS valence
+       FROM latest WHERE endpoint = 'audio_features'),
+tb AS (SELECT request_key AS track_id, body, fetched_at, landed_at
+       FROM latest WHERE endpoint = 'track')
+"""
