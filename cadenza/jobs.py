@@ -9,11 +9,14 @@ DataFrame; nothing is collected. Jobs that write tables live in
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators.profile import first_last_rows, profile
 from cadenza.pipelines import releases
+from cadenza.pipelines.history import extend_popularity_history
 from cadenza.pipelines.export import export_track_facts_csv
 from cadenza.pipelines.shapes import track_fact_rows
 from cadenza.session import fresh_folder
@@ -24,6 +27,8 @@ from cadenza.sources.tables import TableFolder
 from cadenza.streaming import jobs as stream_jobs
 from cadenza.streaming.landing import landing_stream
 
+log = logging.getLogger(__name__)
+
 
 def _baseline(t: TableFolder) -> DataFrame:
     return reports.baseline_rows(t.audio_features, t.track_details)
@@ -51,7 +56,11 @@ def head_tail_tracks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def track_cleanup(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.track_cleanup(_baseline(TableFolder(spark, folder)))
+    """The tidied baseline; the least popular row is reported to the log."""
+    baseline = _baseline(TableFolder(spark, folder))
+    for row in reports.least_popular_track(baseline).collect():
+        log.info("least popular track: %s", row.asDict())
+    return reports.track_cleanup(baseline)
 
 
 def sort_by_popularity(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,8 +188,11 @@ def popularity_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def track_popularity_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history is kept as a table in a store that later runs extend;
+    this run starts a fresh store from the folder's observations."""
     t = TableFolder(spark, folder)
-    return landing.track_popularity_history(t.responses, t.track_details)
+    return extend_popularity_history(fresh_store(spark, "history"), t.responses,
+                                     t.track_details)
 
 
 def album_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +226,11 @@ def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 # Profiling.
 
 def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
-    return profile(TableFolder(spark, folder).track_facts)
+    """The profile; the first and last five rows by track id go to the log."""
+    track_facts = TableFolder(spark, folder).track_facts
+    for row in first_last_rows(track_facts, "track_id").collect():
+        log.info("%s %s: %s", row.part, row.position, row.asDict())
+    return profile(track_facts)
 
 
 # Jobs that write new tables into a fresh store under the shared folder and

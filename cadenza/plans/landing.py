@@ -169,10 +169,13 @@ def popularity_changes(responses: DataFrame) -> DataFrame:
                     "fetches"))
 
 
-def popularity_observations(responses: DataFrame, track_details: DataFrame) -> DataFrame:
+def popularity_observations(responses: DataFrame, track_details: DataFrame,
+                            keep_order_columns: bool = False) -> DataFrame:
     """Popularity observations per track: stored detail rows at their load
     stamp and usable track responses at their fetch time, one per instant
-    (a response beats a stored row, then the later landing wins)."""
+    (a response beats a stored row, then the later landing wins). With
+    ``keep_order_columns`` the winner's source (1 response, 0 stored),
+    landing time and body are kept for later merging."""
     stored = (track_details.where(F.col("id").isNotNull() & F.col("extracted_at").isNotNull())
               .select("id", F.col("extracted_at").alias("at"), "popularity",
                       F.lit(0).alias("_src"), F.lit(None).cast("timestamp_ntz").alias("landed_at"),
@@ -181,8 +184,13 @@ def popularity_observations(responses: DataFrame, track_details: DataFrame) -> D
         "id", F.col("fetched_at").alias("at"), "popularity", F.lit(1).alias("_src"),
         "landed_at", "body")
     both = stored.unionByName(fetched)
-    return both.groupBy("id", "at").agg(
-        F.max_by("popularity", F.struct("_src", "landed_at", "body")).alias("popularity"))
+    order = F.struct("_src", "landed_at", "body")
+    if keep_order_columns:
+        return (both.groupBy("id", "at")
+                .agg(F.max_by(F.struct("popularity", "_src", "landed_at", "body"), order)
+                     .alias("w"))
+                .select("id", "at", "w.*"))
+    return both.groupBy("id", "at").agg(F.max_by("popularity", order).alias("popularity"))
 
 
 def popularity_versions(observations: DataFrame) -> DataFrame:

@@ -109,3 +109,24 @@ def test_cursor_without_mark_returns_all(spark):
     td = spark.createDataFrame([("a", None)], "id string, extracted_at timestamp_ntz")
     rows = [("track", "k", T0, T0, None), ("track", "k", T0, T0, None)]
     assert landing.extract_incremental_cursor(_resp(spark, rows), td).count() == 2
+
+
+def test_history_table_is_extended_by_later_runs(spark):
+    from cadenza.pipelines.history import extend_popularity_history
+    from cadenza.sinks.store import fresh_store
+
+    store = fresh_store(spark, "history-test")
+    td = spark.createDataFrame([("a", 10, T0)],
+                               "id string, popularity int, extracted_at timestamp_ntz")
+    h = [T0 + dt.timedelta(days=d) for d in range(1, 4)]
+    first = [("track", "a", h[0], h[0], '{"id": "a", "popularity": 10}'),
+             ("track", "a", h[2], h[2], '{"id": "a", "popularity": 10}'),
+             ("track", "b", h[0], h[0], '{"id": "b", "popularity": 1}')]
+    got = extend_popularity_history(store, _resp(spark, first), td)
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("a", T0, 10, None, True), ("b", h[0], 1, None, True)]
+    late = [("track", "a", h[1], h[2], '{"id": "a", "popularity": 12}')]
+    got = extend_popularity_history(store, _resp(spark, late), td.limit(0))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("a", T0, 10, h[1], False), ("a", h[1], 12, h[2], False), ("a", h[2], 10, None, True),
+        ("b", h[0], 1, None, True)]
