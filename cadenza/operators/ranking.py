@@ -64,3 +64,32 @@ def head_tail(df: DataFrame, order: Sequence[Column], reverse: Sequence[Column],
             .withColumn("part", F.lit("tail"))
             .withColumn("position", F.row_number().over(Window.orderBy(*reverse))))
     return head.unionByName(tail)
+
+
+def number_within_spread(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                         rank_col: str = "rank") -> DataFrame:
+    """Rows numbered 1, 2, 3 ... within each group by ``order``, like
+    ``number_within``, without ever placing a whole group in one task.
+
+    One range-partitioned sort by (group, order) spreads a large group over
+    several tasks. The sorted rows are checkpointed with their partition and
+    position; the per-(group, partition) counts, one small row each, give
+    every partition's starting number within its group, and a row's number
+    is that start plus its position in the partition."""
+    group_order = [F.col(g).asc_nulls_first() for g in group]
+    tagged = (df.orderBy(*group_order, *order)
+              .withColumn("_p", F.spark_partition_id())
+              .withColumn("_m", F.monotonically_increasing_id())
+              .checkpoint())
+    parts = tagged.groupBy(*group, "_p").agg(F.count(F.lit(1)).alias("_n"),
+                                            F.min("_m").alias("_m0"))
+    before = (Window.partitionBy(*group).orderBy("_p")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = parts.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], "_p", "_m0",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    cond = tagged["_p"] == offsets["_p"]
+    for i, g in enumerate(group):
+        cond = cond & tagged[g].eqNullSafe(offsets[f"_g{i}"])
+    joined = tagged.join(offsets, cond)
+    number = (F.col("_off") + tagged["_m"] - F.col("_m0") + 1).cast("int")
+    return joined.select(*[tagged[c] for c in df.columns], number.alias(rank_col))

@@ -15,7 +15,7 @@ from cadenza.functions import lower_text, round_half_even
 from cadenza.operators.ranking import (
     asc_nulls_last,
     head_tail,
-    number_within,
+    number_within_spread,
     rank_max,
     top_k,
     top_k_per_group,
@@ -72,9 +72,11 @@ def ten_most_popular(baseline: DataFrame, k: int = 10) -> DataFrame:
 def ranked_songs_by_album(baseline: DataFrame, group: tuple[str, ...] = ("album",)
                           ) -> DataFrame:
     """Dated baseline tracks numbered 1, 2, 3 ... by popularity within each
-    album name (exact text; albums sharing a title share one numbering)."""
+    album name (exact text; albums sharing a title share one numbering).
+    A title shared by very many tracks is numbered across several tasks
+    (``number_within_spread``), not sorted in one."""
     dated = baseline.where(F.col("release_date").isNotNull())
-    return number_within(dated, group, popularity_desc()).select(*RANKED_COLUMNS)
+    return number_within_spread(dated, group, popularity_desc()).select(*RANKED_COLUMNS)
 
 
 def top_three_per_album(baseline: DataFrame, k: int = 3,

@@ -99,3 +99,18 @@ def test_count_by_album_drops_null_but_distinct_keeps_it(spark):
     assert sorted(reports.distinct_albums(tf).collect(), key=str) == sorted(
         [(None,), ("A",), ("a",)], key=str)
     assert {tuple(r) for r in reports.count_by_album(tf).collect()} == {("A", 2), ("a", 1)}
+
+
+def test_spread_numbering_handles_a_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from cadenza.operators.ranking import number_within, number_within_spread
+
+    rows = [("hot", f"t{i:04d}", i % 7) for i in range(3000)] + \
+        [("cold", f"c{i}", i) for i in range(5)] + [(None, f"n{i}", 1) for i in range(3)]
+    df = spark.createDataFrame(rows, "album string, track_id string, popularity int") \
+        .repartition(6)
+    order = [F.col("popularity").desc_nulls_first(), F.col("track_id").asc()]
+    spread = {(r.track_id, r["rank"]) for r in number_within_spread(df, ["album"], order).collect()}
+    plain = {(r.track_id, r["rank"]) for r in number_within(df, ["album"], order).collect()}
+    assert spread == plain and len(spread) == 3008
