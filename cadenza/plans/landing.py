@@ -306,16 +306,16 @@ def response_error_rates(responses: DataFrame) -> DataFrame:
     """Daily landing-zone health per endpoint. Equal rows are first
     collapsed to one row with a count (combined per task), so each body is
     validated once however often it landed."""
-    grouped = responses.groupBy(*R.RESPONSE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    v = R.parsed_body()
-    is_object = F.regexp_extract(F.col("body"), r"^\s*(\S)", 1) == F.lit("{")
+    grouped = (responses.groupBy(*R.RESPONSE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("_v", R.parsed_body()))
+    is_object = F.left(F.trim(F.col("body"), F.lit(" \t\r\n")), F.lit(1)) == F.lit("{")
     limited = F.coalesce(
-        is_object & (F.try_variant_get(v, "$.error.status", "bigint") == F.lit(429)),
+        is_object & (F.try_variant_get("_v", "$.error.status", "bigint") == F.lit(429)),
         F.lit(False))
     late = F.col("landed_at") > F.col("fetched_at") + F.expr("INTERVAL 24 HOURS")
     flagged = grouped.select(
         "endpoint", F.to_date("fetched_at").alias("day"), "n",
-        R.reject_reason().isNotNull().alias("rej"), limited.alias("lim"),
+        R.reject_reason(parsed=F.col("_v")).isNotNull().alias("rej"), limited.alias("lim"),
         F.coalesce(late, F.lit(False)).alias("late"))
 
     def weighted(flag: str) -> Column:

@@ -38,15 +38,7 @@ def parsed_body(body: Column | None = None) -> Column:
     return F.try_parse_json(F.col("body") if body is None else body)
 
 
-def _closing_char_matches(body: Column) -> Column:
-    """The parser stops after the first complete value; the last non-blank
-    character must close that value, so trailing text after an object is
-    caught."""
-    last = F.regexp_extract(body, r"(\S)\s*$", 1)
-    first = F.regexp_extract(body, r"^\s*(\S)", 1)
-    return (F.when(first == F.lit("{"), last == F.lit("}"))
-            .when(first == F.lit("["), last == F.lit("]"))
-            .otherwise(F.lit(True)))
+_BLANKS = " \t\r\n"
 
 
 def reject_reason(endpoint: Column | None = None,
@@ -55,12 +47,22 @@ def reject_reason(endpoint: Column | None = None,
                   parsed: Column | None = None) -> Column:
     """Why a response cannot be used, or NULL when it can. Checked in order:
     'endpoint' (unknown endpoint), 'empty', 'not_json', 'error' (top-level
-    error field), 'shape' and 'key_mismatch'."""
+    error field), 'shape' and 'key_mismatch'.
+
+    Pass ``parsed`` (the body parsed once, as a column of its own) so the
+    branches below share one parse; ``with_reason`` does that."""
     endpoint = F.col("endpoint") if endpoint is None else endpoint
     request_key = F.col("request_key") if request_key is None else request_key
     body = F.col("body") if body is None else body
     v = parsed if parsed is not None else parsed_body(body)
-    is_object = F.regexp_extract(body, r"^\s*(\S)", 1) == F.lit("{")
+    trimmed = F.trim(body, F.lit(_BLANKS))
+    first, last = F.left(trimmed, F.lit(1)), F.right(trimmed, F.lit(1))
+    is_object = first == F.lit("{")
+    # the parser stops after one complete value: the last non-blank
+    # character must close it, which catches text after an object or list
+    closed = (F.when(is_object, last == F.lit("}"))
+              .when(first == F.lit("["), last == F.lit("]"))
+              .otherwise(F.lit(True)))
     has_error = F.variant_get(v, "$.error", "variant").isNotNull()
     list_ok = F.lit(False)
     for endpoint_name, path in LIST_PATHS.items():
@@ -75,8 +77,8 @@ def reject_reason(endpoint: Column | None = None,
     key_ok = F.coalesce(id_text == request_key, F.lit(False))
     return (
         F.when(~F.coalesce(endpoint.isin(*ENDPOINTS), F.lit(False)), F.lit("endpoint"))
-        .when(body.isNull() | body.rlike(r"^\s*$"), F.lit("empty"))
-        .when(v.isNull() | ~_closing_char_matches(body), F.lit("not_json"))
+        .when(body.isNull() | (trimmed == F.lit("")), F.lit("empty"))
+        .when(v.isNull() | ~closed, F.lit("not_json"))
         .when(is_object & has_error, F.lit("error"))
         .when(~shape_ok, F.lit("shape"))
         .when(keyed & ~key_ok, F.lit("key_mismatch"))
@@ -84,8 +86,12 @@ def reject_reason(endpoint: Column | None = None,
 
 
 def with_reason(responses: DataFrame) -> DataFrame:
-    """The responses with a ``reason`` column (NULL for usable rows)."""
-    return responses.withColumn("reason", reject_reason())
+    """The responses with a ``reason`` column (NULL for usable rows). The
+    body is parsed once, in a projection of its own, and every check reads
+    that parse."""
+    return (responses.withColumn("_v", parsed_body())
+            .withColumn("reason", reject_reason(parsed=F.col("_v")))
+            .drop("_v"))
 
 
 def response_rejects(responses: DataFrame) -> DataFrame:
@@ -118,7 +124,7 @@ def latest_valid_responses(responses: DataFrame, endpoint: str | None = None,
     one row per task in the exchange, not all of them."""
     if endpoint is not None:
         responses = responses.where(F.col("endpoint") == F.lit(endpoint))
-    tagged = responses.withColumn("_ok", reject_reason().isNull())
+    tagged = with_reason(responses).withColumn("_ok", F.col("reason").isNull())
     aggs = [F.max(F.when(F.col("_ok"), _latest_struct())).alias("_latest")]
     if with_rows_seen:
         aggs.append(F.count(F.lit(1)).alias("rows_seen"))
