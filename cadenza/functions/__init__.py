@@ -2,7 +2,7 @@
 whole-stage code generation, plus one small Arrow-batched helper for Unicode
 normalisation, which Spark SQL lacks."""
 
-from cadenza.functions.dates import release_date_from_text, week_start
+from cadenza.functions.dates import earlier_first, release_date_from_text, wall_clock, week_start
 from cadenza.functions.text import (
     first_artist_field,
     json_string_list,
@@ -14,6 +14,8 @@ from cadenza.functions.text import (
 )
 
 __all__ = [
+    "earlier_first",
+    "wall_clock",
     "first_artist_field",
     "json_string_list",
     "lower_text",

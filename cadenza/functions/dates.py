@@ -23,3 +23,16 @@ def release_date_from_text(text: Column) -> Column:
 def week_start(day: Column) -> Column:
     """The Monday that starts the Monday-to-Sunday week of ``day``."""
     return F.date_trunc("week", day).cast("date")
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal with exactly the wall-clock time of a naive
+    ``datetime``, whatever the session or process time zone."""
+    return F.to_timestamp_ntz(F.lit(value.isoformat(sep=" ", timespec="microseconds")))
+
+
+def earlier_first(ts: Column) -> Column:
+    """A number that is larger for earlier wall-clock times (microseconds
+    before the epoch), for taking the earliest with ``max_by``. It does not
+    depend on the session time zone."""
+    return F.timestamp_diff("MICROSECOND", ts, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

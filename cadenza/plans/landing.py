@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza import schemas
-from cadenza.functions import normalised_name, release_date_from_text
+from cadenza.functions import earlier_first, normalised_name, release_date_from_text, wall_clock
 from cadenza.sources import responses as R
 
 
@@ -154,7 +154,7 @@ def popularity_changes(responses: DataFrame) -> DataFrame:
     (tracks fetched at two or more distinct times)."""
     obs = _track_observations(responses)
     earliest_first = F.struct(
-        (-F.unix_micros(F.col("fetched_at").cast("timestamp"))).alias("f"),
+        earlier_first(F.col("fetched_at")).alias("f"),
         F.col("landed_at"), F.col("body"))
     out = obs.groupBy(F.col("id").alias("track_id")).agg(
         F.min("fetched_at").alias("first_fetched_at"),
@@ -249,7 +249,7 @@ def refresh_candidates(responses: DataFrame, track_details: DataFrame,
     elif isinstance(as_of, Column):
         as_of_col = as_of
     else:
-        as_of_col = F.lit(as_of).cast("timestamp_ntz")
+        as_of_col = wall_clock(as_of)
     fetched = (_track_observations(responses).where(F.col("fetched_at") <= as_of_col)
                .groupBy("id").agg(F.max("fetched_at").alias("_fetched")))
     stored = (track_details.where(F.col("id").isNotNull())
