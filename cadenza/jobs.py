@@ -299,3 +299,7 @@ def integrity_head_tail(spark: SparkSession, folder: str) -> DataFrame:
 def extract_incremental_keys(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
     return landing.extract_incremental_keys(t.audio_features, t.processed_ids)
+
+
+def src_new_releases(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.src_new_releases(TableFolder(spark, folder).responses)

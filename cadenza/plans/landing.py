@@ -588,3 +588,17 @@ SELECT id, album_id, last_observed_at FROM s
 WHERE last_observed_at IS NULL
    OR last_observed_at < (SELECT t FROM cut) - INTERVAL 30 DAY
 """
+
+
+def src_new_releases(responses: DataFrame, first_n: int | None = None) -> DataFrame:
+    """Album entries of usable feed pages flattened to their 13 album
+    fields (``artists`` stays a list, ``images`` is kept as JSON text;
+    ``external_urls.web`` is a dotted column), optionally only the first
+    ``first_n`` of each page."""
+    from cadenza.operators.reshape import flatten_nested
+
+    entries = R.feed_entries(R.valid_responses(responses, "new_releases"))
+    if first_n is not None:
+        entries = entries.where(F.col("position") <= first_n)
+    flat = flatten_nested(entries.select(F.col("album.*")))
+    return flat.withColumn("images", F.to_json("images"))
