@@ -39,17 +39,27 @@ def rank_max(df: DataFrame, value: str, out: str = "max_rank") -> DataFrame:
     """Ascending rank where ties take the highest position (1, 2, 2, 3 gives
     1, 3, 3, 4), as a double; NULL values get NULL.
 
-    A global window would put every row in one task. Instead, count rows per
-    distinct value, run the cumulative sum over the distinct values only, and
-    join that small table back. The running sum over distinct values is a
-    single-task window, which suits a score with few distinct values (a
-    0 to 100 popularity); its input is one row per distinct value."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    running = counts.select(
-        value,
-        F.sum("_n").over(Window.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
-        .cast("double").alias(out))
-    return df.join(F.broadcast(running), on=value, how="left")
+    That rank is the running count of rows up to and including the value.
+    Rows are first counted per distinct value (combined per task), the
+    distinct values are sorted with a range-partitioned sort, each sorted
+    partition sums its own counts, and the partition totals (one small row
+    each) give every partition its starting count; no step needs all values
+    in one task. The value table is joined back; Spark chooses broadcast or
+    shuffle from its measured size."""
+    counts = (df.where(F.col(value).isNotNull()).groupBy(value)
+              .agg(F.count(F.lit(1)).alias("_n")))
+    tagged = (counts.orderBy(value)
+              .withColumn("_p", F.spark_partition_id())
+              .checkpoint())
+    totals = tagged.groupBy("_p").agg(F.sum("_n").alias("_t"))
+    start = totals.select(
+        "_p", F.coalesce(F.sum("_t").over(Window.orderBy("_p").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_p").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    running = (tagged.join(F.broadcast(start), "_p")
+               .select(value, (F.col("_off") + F.sum("_n").over(within)).cast("double")
+                       .alias(out)))
+    return df.join(running, on=value, how="left")
 
 
 def head_tail(df: DataFrame, order: Sequence[Column], reverse: Sequence[Column], n: int = 5

@@ -114,3 +114,20 @@ def test_spread_numbering_handles_a_hot_group(spark):
     spread = {(r.track_id, r["rank"]) for r in number_within_spread(df, ["album"], order).collect()}
     plain = {(r.track_id, r["rank"]) for r in number_within(df, ["album"], order).collect()}
     assert spread == plain and len(spread) == 3008
+
+
+def test_rank_max_many_values_matches_python(spark):
+    import random
+
+    from cadenza.operators.ranking import rank_max
+
+    rnd = random.Random(5)
+    values = [rnd.randint(0, 400) for _ in range(2000)] + [None] * 5
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k int, v int") \
+        .repartition(7)
+    got = {r.k: r.max_rank for r in rank_max(df, "v").collect()}
+    present = sorted(v for v in values if v is not None)
+    import bisect
+    want = {i: (None if v is None else float(bisect.bisect_right(present, v)))
+            for i, v in enumerate(values)}
+    assert got == want
