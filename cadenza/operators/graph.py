@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.session import shared_root
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
@@ -19,6 +21,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     checkpointed to the shared checkpoint folder, so the lineage stays one
     round long and a lost executor only repeats that round.
     """
+    shared_root(nodes.sparkSession)
     both = (edges.select("src", "dst")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .where(F.col("src").isNotNull() & F.col("dst").isNotNull())

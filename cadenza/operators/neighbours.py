@@ -22,11 +22,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.session import shared_root
+
 
 def k_nearest(points: DataFrame, k: int, key: str = "name", vec: str = "vec") -> DataFrame:
     """For each point, its ``k`` nearest other points by Euclidean distance,
     ties by key. ``points`` has a string ``key`` and an ``array<double>``
     ``vec``. Returns (key, rank, neighbour, distance)."""
+    shared_root(points.sparkSession)
     dims = len(points.select(vec).first()[0])
     pts = points.select(key, vec)
     axes = min(3, dims)

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.session import shared_root
+
 
 def exact_quantiles(long: DataFrame, quantiles: Sequence[float], key: str = "feature",
                     value: str = "value") -> DataFrame:
@@ -23,6 +25,7 @@ def exact_quantiles(long: DataFrame, quantiles: Sequence[float], key: str = "fea
     between order statistics as pandas does (1, 2, 3, 4 give 1.75, 2.5,
     3.25 for 0.25, 0.5, 0.75). Returns (key, q, value); keys without
     values give no rows."""
+    shared_root(long.sparkSession)
     vals = long.select(key, F.col(value).alias("v")).where(F.col("v").isNotNull())
     ranked = (vals.orderBy(key, "v")
               .select(key, "v", F.spark_partition_id().alias("_p"),

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.session import shared_root
+
 
 def asc_nulls_last(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
@@ -46,6 +48,7 @@ def rank_max(df: DataFrame, value: str, out: str = "max_rank") -> DataFrame:
     each) give every partition its starting count; no step needs all values
     in one task. The value table is joined back; Spark chooses broadcast or
     shuffle from its measured size."""
+    shared_root(df.sparkSession)
     counts = (df.where(F.col(value).isNotNull()).groupBy(value)
               .agg(F.count(F.lit(1)).alias("_n")))
     tagged = (counts.orderBy(value)
@@ -86,6 +89,7 @@ def number_within_spread(df: DataFrame, group: Sequence[str], order: Sequence[Co
     position; the per-(group, partition) counts, one small row each, give
     every partition's starting number within its group, and a row's number
     is that start plus its position in the partition."""
+    shared_root(df.sparkSession)
     group_order = [F.col(g).asc_nulls_first() for g in group]
     tagged = (df.orderBy(*group_order, *order)
               .withColumn("_p", F.spark_partition_id())
