@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza import schemas
 from cadenza.functions import earlier_first, normalised_name, release_date_from_text, wall_clock
+from cadenza.operators.ranking import number_within_spread
 from cadenza.sources import responses as R
 
 
@@ -196,16 +197,26 @@ def popularity_observations(responses: DataFrame, track_details: DataFrame,
 def popularity_versions(observations: DataFrame) -> DataFrame:
     """Validity intervals from time-stamped observations (id, at,
     popularity): consecutive equal values (NULL equal to NULL) merge into one
-    version, which lasts until the next version starts."""
-    w = Window.partitionBy("id").orderBy("at")
-    starts = (observations
-              .withColumn("_prev", F.lag("popularity").over(w))
-              .withColumn("_first", F.row_number().over(w) == 1)
-              .where(F.col("_first") | ~F.col("popularity").eqNullSafe(F.col("_prev"))))
-    versions = starts.withColumn("valid_to", F.lead("at").over(w))
-    return versions.select(F.col("id").alias("track_id"), F.col("at").alias("valid_from"),
-                           "popularity", "valid_to",
-                           F.col("valid_to").isNull().alias("is_current"))
+    version, which lasts until the next version starts.
+
+    Observations are numbered per track across tasks
+    (``number_within_spread``); each one meets its predecessor, and each
+    version its successor, through an equi-join on (id, number), whose keys
+    are unique. So a track with a very long history is never sorted or
+    scanned in one task."""
+    numbered = number_within_spread(observations.select("id", "at", "popularity"), ["id"],
+                                    [F.col("at").asc()], rank_col="_n")
+    previous = numbered.select("id", (F.col("_n") + 1).alias("_n"),
+                               F.col("popularity").alias("_prev"))
+    starts = (numbered.join(previous, ["id", "_n"], "left")
+              .where((F.col("_n") == 1) | ~F.col("popularity").eqNullSafe(F.col("_prev")))
+              .select("id", "at", "popularity"))
+    versions = number_within_spread(starts, ["id"], [F.col("at").asc()], rank_col="_v")
+    following = versions.select("id", (F.col("_v") - 1).alias("_v"),
+                                F.col("at").alias("valid_to"))
+    return (versions.join(following, ["id", "_v"], "left")
+            .select(F.col("id").alias("track_id"), F.col("at").alias("valid_from"),
+                    "popularity", "valid_to", F.col("valid_to").isNull().alias("is_current")))
 
 
 def track_popularity_history(responses: DataFrame, track_details: DataFrame) -> DataFrame:
