@@ -149,7 +149,7 @@ def orphan_tracks(new_releases: DataFrame, audio_features: DataFrame,
 
 def duplicate_recordings(track_details: DataFrame) -> DataFrame:
     """ISRC codes (trimmed, upper-cased) held by two or more track ids."""
-    code = F.upper(F.regexp_replace(F.col("external_ids_isrc"), r"^\s+|\s+$", ""))
+    code = F.upper(F.regexp_replace(F.col("external_ids_isrc"), r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
     rows = (track_details.where(F.col("id").isNotNull())
             .select(code.alias("isrc"), "id", "album_id")
             .where(F.col("isrc").isNotNull() & (F.col("isrc") != F.lit(""))))
@@ -364,7 +364,8 @@ WHERE id IS NOT NULL AND (album_id IS NULL OR NOT EXISTS
 """
 
 DUPLICATE_RECORDINGS_SQL = r"""
-WITH r AS (SELECT upper(regexp_replace(external_ids_isrc, '^\s+|\s+$', '', 'g')) AS isrc,
+WITH r AS (SELECT upper(regexp_replace(external_ids_isrc, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+                    AS isrc,
                   id, album_id
            FROM track_details WHERE id IS NOT NULL)
 SELECT isrc, count(DISTINCT id) AS track_count, count(DISTINCT album_id) AS album_count,
