@@ -303,3 +303,12 @@ def extract_incremental_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def src_new_releases(spark: SparkSession, folder: str) -> DataFrame:
     return landing.src_new_releases(TableFolder(spark, folder).responses)
+
+
+def weekly_feature_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.weekly_feature_trends(_baseline(TableFolder(spark, folder)))
+
+
+def artist_top_track_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return landing.artist_top_track_coverage(t.responses, t.track_details)

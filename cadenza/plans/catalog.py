@@ -414,3 +414,20 @@ g AS (SELECT id, album_id,
 SELECT id, album_id, missing, CAST(len(missing) AS INTEGER) AS missing_count
 FROM g WHERE len(missing) > 0
 """
+
+
+def weekly_feature_trends(baseline: DataFrame) -> DataFrame:
+    """Per Monday-to-Sunday release week of the dated baseline tracks: the
+    track count, mean popularity and mean of each audio feature (NaN and
+    NULL skipped), to follow how new releases sound week by week."""
+    dated = baseline.where(F.col("release_date").isNotNull())
+    return dated.groupBy(week_start(F.col("release_date")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("tracks"), F.avg("popularity").alias("avg_popularity"),
+        *_feature_means())
+
+
+WEEKLY_FEATURE_TRENDS_SQL = f"""
+SELECT CAST(date_trunc('week', release_date) AS DATE) AS week_start, count(*) AS tracks,
+       avg(popularity) AS avg_popularity, {_AVG_FEATURES}
+FROM ({_BASELINE}) b WHERE release_date IS NOT NULL GROUP BY 1
+"""

@@ -613,3 +613,31 @@ def src_new_releases(responses: DataFrame, first_n: int | None = None) -> DataFr
         entries = entries.where(F.col("position") <= first_n)
     flat = flatten_nested(entries.select(F.col("album.*")))
     return flat.withColumn("images", F.to_json("images"))
+
+
+def artist_top_track_coverage(responses: DataFrame, track_details: DataFrame) -> DataFrame:
+    """For each artist with a landed top-tracks list (its latest usable
+    response), how many of the listed tracks are stored and which are not
+    (ids ascending), to see which popular tracks the loads never reached."""
+    top = src_artist_top_tracks(responses).where(F.col("track_id").isNotNull())
+    stored = (track_details.where(F.col("id").isNotNull()).select(F.col("id").alias("track_id"))
+              .distinct().withColumn("_s", F.lit(1)))
+    joined = top.select("artist_id", "track_id").distinct().join(stored, "track_id", "left")
+    return joined.groupBy("artist_id").agg(
+        F.count(F.lit(1)).alias("top_tracks"),
+        F.count("_s").alias("stored_tracks"),
+        F.array_sort(F.collect_list(F.when(F.col("_s").isNull(), F.col("track_id"))))
+        .alias("missing_track_ids"))
+
+
+ARTIST_TOP_TRACK_COVERAGE_SQL = _WITH + """,
+t AS (SELECT DISTINCT request_key AS artist_id, json_extract_string(e, '$.id') AS track_id
+      FROM (SELECT request_key,
+                   unnest(from_json(json_extract(body, '$.tracks'), '["JSON"]')) AS e
+            FROM latest WHERE endpoint = 'artist_top_tracks')
+      WHERE json_extract_string(e, '$.id') IS NOT NULL),
+s AS (SELECT DISTINCT id FROM track_details WHERE id IS NOT NULL)
+SELECT artist_id, count(*) AS top_tracks, count(s.id) AS stored_tracks,
+       list_sort(coalesce(list(t.track_id) FILTER (WHERE s.id IS NULL), [])) AS missing_track_ids
+FROM t LEFT JOIN s ON t.track_id = s.id GROUP BY artist_id
+"""

@@ -21,6 +21,7 @@ CASES = [
     (jobs.artist_release_cadence, catalog.ARTIST_RELEASE_CADENCE_SQL),
     (jobs.market_availability, catalog.MARKET_AVAILABILITY_SQL),
     (jobs.market_gaps, catalog.MARKET_GAPS_SQL),
+    (jobs.weekly_feature_trends, catalog.WEEKLY_FEATURE_TRENDS_SQL),
 ]
 
 

@@ -24,6 +24,7 @@ CASES = [
     (jobs.feed_key_violations, landing.FEED_KEY_VIOLATIONS_SQL),
     (jobs.album_track_wide, landing.ALBUM_TRACK_WIDE_SQL),
     (jobs.refresh_candidates, landing.REFRESH_CANDIDATES_SQL),
+    (jobs.artist_top_track_coverage, landing.ARTIST_TOP_TRACK_COVERAGE_SQL),
 ]
 
 
