@@ -2,9 +2,13 @@
 
 Each job takes a session and the folder holding one Parquet file per table
 (``responses``, ``new_releases``, ``audio_features``, ``track_details``,
-``track_facts``, ``pipeline_logs``, ``processed_ids``) and returns a lazy
-DataFrame; nothing is collected. Jobs that write tables live in
-``cadenza.pipelines`` and ``cadenza.streaming``.
+``track_facts``, ``pipeline_logs``, ``processed_ids``) and returns a
+DataFrame. Most are lazy plans over the folder. The report refresh, CSV
+export, popularity history and the two stream jobs here write into a fresh
+store under the shared checkpoint folder and return what they wrote; loads
+into existing stored tables are in ``cadenza.pipelines`` and
+``cadenza.streaming``. Beyond single values, only the few side rows the
+cleanup and integrity jobs report to the log reach the driver.
 """
 
 from __future__ import annotations
