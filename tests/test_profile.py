@@ -72,3 +72,22 @@ def test_first_last_rows(spark):
                  for r in first_last_rows(df, "track_id").collect())
     assert got[:2] == [("head", 1, "t0"), ("head", 2, "t1")]
     assert ("tail", 1, "t9") in got and len(got) == 10
+
+
+def test_approximate_profile_is_close(spark, sf001):
+    df = spark.read.parquet(f"{sf001}/track_facts.parquet")
+    exact = {(r.column_name, r.metric): r.value for r in profile(df).collect()}
+    approx = {(r.column_name, r.metric): r.value for r in profile(df, approximate=True).collect()}
+    assert set(exact) == set(approx)
+    for key, want in exact.items():
+        got = approx[key]
+        if want is None:
+            assert got is None
+        elif key[1] == "distinct":
+            assert abs(got - want) <= 0.05 * want + 1
+        elif key[1] in ("25%", "50%", "75%"):
+            col = key[0]
+            lo, hi = exact[(col, "min")], exact[(col, "max")]
+            assert lo <= got <= hi
+        else:
+            assert math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9)
