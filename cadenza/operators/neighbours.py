@@ -10,7 +10,10 @@ steps of its own (s the cube side). Points whose bound reaches past the
 adjacent cubes (or that found fewer than k) search again over the wider
 block of cubes the bound implies, doubling it while fewer than k are found.
 So the result is exact, and in evenly spread data each point compares with
-a few dozen others.
+a few dozen others. Points whose block of 27 cubes is crowded (a dense
+cluster) search a grid four times finer instead, which holds the same points,
+so they too compare with a bounded neighbourhood unless the cluster is
+denser still.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ from pyspark.sql import functions as F
 from cadenza.session import shared_root
 
 
-def k_nearest(points: DataFrame, k: int, key: str = "name", vec: str = "vec") -> DataFrame:
+def k_nearest(points: DataFrame, k: int, key: str = "name", vec: str = "vec",
+              crowd: int = 512) -> DataFrame:
     """For each point, its ``k`` nearest other points by Euclidean distance,
     ties by key. ``points`` has a string ``key`` and an ``array<double>``
     ``vec``. Returns (key, rank, neighbour, distance)."""
@@ -43,18 +47,48 @@ def k_nearest(points: DataFrame, k: int, key: str = "name", vec: str = "vec") ->
     n = stats["n"]
     spans = [max(stats[f"hi{i}"] - stats[f"lo{i}"], 1e-9) for i in range(axes)]
     side = max((math.prod(spans) * 8.0 / max(n, 1)) ** (1.0 / axes), 1e-9)
-    cell = [F.floor((F.col("p")[i] - F.lit(stats[f"lo{i}"])) / F.lit(side)).cast("long")
-            for i in range(axes)] + [F.lit(0).cast("long")] * (3 - axes)
-    grid = proj.select(key, vec, *[c.alias(f"c{i}") for i, c in enumerate(cell)]).checkpoint()
+    lows = [stats[f"lo{i}"] for i in range(axes)]
+
+    def cells(width: float) -> list:
+        return ([F.floor((F.col("p")[i] - F.lit(lows[i])) / F.lit(width)).cast("long")
+                 .alias(f"c{i}") for i in range(axes)]
+                + [F.lit(0).cast("long").alias(f"c{i}") for i in range(axes, 3)])
+
+    coarse = proj.select(key, vec, *cells(side)).checkpoint()
+    # artists whose block of 27 cubes is crowded search a grid four times
+    # finer, so a dense cluster does not make each member compare with all
+    # of it; the search is exact in either grid
+    per_cube = coarse.groupBy("c0", "c1", "c2").agg(F.count(F.lit(1)).alias("_m"))
+    span1 = F.sequence(F.lit(-1), F.lit(1))
+    block = (per_cube
+             .withColumn("c0", F.explode(F.transform(span1, lambda o: F.col("c0") + o)))
+             .withColumn("c1", F.explode(F.transform(span1, lambda o: F.col("c1") + o)))
+             .withColumn("c2", F.explode(F.transform(span1, lambda o: F.col("c2") + o)))
+             .groupBy("c0", "c1", "c2").agg(F.sum("_m").alias("_block")))
+    crowded = (coarse.join(block, ["c0", "c1", "c2"])
+               .where(F.col("_block") > F.lit(crowd)).select(key).checkpoint())
+    found = _search_grid(coarse, coarse.join(crowded, key, "left_anti"), side, k, key, vec)
+    if not crowded.isEmpty():
+        fine_side = side / 4.0
+        fine = proj.select(key, vec, *cells(fine_side)).checkpoint()
+        found = found.unionByName(_search_grid(
+            fine, fine.join(crowded, key, "left_semi"), fine_side, k, key, vec))
+    return found
+
+
+def _search_grid(grid: DataFrame, queries: DataFrame, side: float, k: int, key: str,
+                 vec: str) -> DataFrame:
+    """Exact k nearest neighbours of ``queries`` among all points of
+    ``grid`` (both carrying cube coordinates c0, c1, c2 of side ``side``)."""
     extent = grid.agg(*[(F.max(f"c{i}") - F.min(f"c{i}")).alias(f"e{i}")
                         for i in range(3)]).first()
-    whole = max(extent) if n else 0
+    whole = max(v or 0 for v in extent)
 
-    def search(queries: DataFrame) -> DataFrame:
+    def search(asking: DataFrame) -> DataFrame:
         """The k closest points within each query's ``_reach`` cubes per
         axis of its own cube."""
         span = F.sequence(-F.col("_reach"), F.col("_reach"))
-        asks = (queries.select(F.col(key).alias("_q"), F.col(vec).alias("_qv"), "_reach",
+        asks = (asking.select(F.col(key).alias("_q"), F.col(vec).alias("_qv"), "_reach",
                                "c0", "c1", "c2")
                 .withColumn("c0", F.explode(F.transform(span, lambda o: F.col("c0") + o)))
                 .withColumn("c1", F.explode(F.transform(span, lambda o: F.col("c1") + o)))
@@ -68,7 +102,7 @@ def k_nearest(points: DataFrame, k: int, key: str = "name", vec: str = "vec") ->
         return (ranked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
                 .checkpoint())
 
-    pending = grid.withColumn("_reach", F.lit(1).cast("long"))
+    pending = queries.withColumn("_reach", F.lit(1).cast("long"))
     done = None
     while True:
         found = search(pending)

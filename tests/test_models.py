@@ -68,3 +68,16 @@ def test_similar_artists_shape(spark, sf001):
         per.setdefault(r.artist, []).append(r["rank"])
         assert r.artist != r.neighbour
     assert all(sorted(v) == [1, 2, 3, 4, 5] for v in per.values())
+
+
+def test_k_nearest_crowded_cluster_uses_fine_grid_and_stays_exact(spark):
+    rnd = random.Random(11)
+    pts = [(f"d{i:03d}", [rnd.gauss(0, 0.01) for _ in range(9)]) for i in range(150)]
+    pts += [(f"s{i:03d}", [rnd.gauss(0, 5.0) for _ in range(9)]) for i in range(40)]
+    df = spark.createDataFrame(pts, "name string, vec array<double>")
+    got = {}
+    for r in k_nearest(df, 5, crowd=20).collect():
+        got.setdefault(r.name, []).append((r["rank"], r.neighbour))
+    want = _brute(pts, 5)
+    assert {a: [b for _, b in sorted(v)] for a, v in got.items()} == {
+        a: [b for b, _ in w] for a, w in want.items()}
