@@ -6,8 +6,8 @@ space is first cut into regions of texts that share one of their rarest
 shingles. Every pair of near texts meets in a region. In each region, a pivot
 measures its distance to all members: those within the radius are linked to
 it, and by the triangle inequality only members in a window of similar
-distances can still be near each other. What is left of a region is joined in
-the same way, around new pivots, until nothing is left.
+distances can still be near each other. What is left of the regions is
+regrouped into new regions and compared directly, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,12 +86,13 @@ def rarity(described: DataFrame) -> np.ndarray:
 
 
 def region_keys(documents: DataFrame, common: np.ndarray) -> DataFrame:
-    """The rarest shingles of each set: ``key`` and ``node``.
+    """The rarest shingles of each set: ``key``, ``node`` and ``centrality``.
 
     Sets of ``n`` shingles within the radius share at least four fifths of
     them, so of any ``n // 5 + 1`` shingles one is shared. Taking the first
     in one order common to all texts makes both sets hold it. Any order would
-    do; rare first keeps regions small.
+    do; rare first keeps regions small. Texts of common shingles are central:
+    they have few edits of their own and make good pivots.
     """
     shared = documents.sparkSession.sparkContext.broadcast(common)
 
@@ -98,7 +100,7 @@ def region_keys(documents: DataFrame, common: np.ndarray) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             for piece in slices(batch, "text", SLICE):
-                keys, nodes, sizes = [], [], []
+                keys, nodes, sizes, central = [], [], [], []
                 for shingles in shingle_sets(piece.column("text")):
                     node = _set_id(shingles)
                     if node == 0 or node in seen:
@@ -109,14 +111,15 @@ def region_keys(documents: DataFrame, common: np.ndarray) -> DataFrame:
                     keys.append(shingles[np.argsort(order, kind="stable")[:take]])
                     nodes.append(node)
                     sizes.append(take)
+                    central.append(int(100 * order.mean()))
                 if len(seen) > 2_000_000:
                     seen.clear()
                 if keys:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), sizes))],
-                        ["key", "node"])
+                        [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), sizes)),
+                         pa.array(np.repeat(np.array(central, np.int32), sizes))], ["key", "node", "centrality"])
 
-    return documents.select("text").mapInArrow(pick, "key long, node long")
+    return documents.select("text").mapInArrow(pick, "key long, node long, centrality int")
 
 
 def sets_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -140,14 +143,14 @@ def sets_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
                     node = _set_id(shingles)
                     cell = node % (1 << 24)
                     if node and node not in seen and int(shared.value[cell >> 6]) >> (cell & 63) & 1:
-                        found[node] = shingles.tobytes()
+                        found[node] = shingles.view(np.int64)
                 seen.update(found)
                 if len(seen) > 2_000_000:
                     seen.clear()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], ["node", "shingles"])
+                    [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.list_(pa.int64()))], ["node", "shingles"])
 
-    return documents.select("text").mapInArrow(pick, "node long, shingles binary").dropDuplicates(["node"])
+    return documents.select("text").mapInArrow(pick, "node long, shingles array<long>").dropDuplicates(["node"])
 
 
 def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -156,9 +159,9 @@ def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             distance, linked = [], []
             for a, b in zip(batch.column("a"), batch.column("b")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b))
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                union = len(x) + len(y) - both
+                x, y = a.values.to_numpy(), b.values.to_numpy()
+                union = len(np.union1d(x, y))
+                both = len(x) + len(y) - union
                 distance.append(1 - both / union)
                 linked.append(100 * both >= 80 * union)
             yield pa.RecordBatch.from_arrays(
@@ -170,49 +173,104 @@ def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(measure, "pivot long, node long, distance double, linked boolean"))
 
 
-def near_links(documents: DataFrame, common: np.ndarray, radius: float = 0.2, leaf: int = 32) -> DataFrame:
+def edges_of(measured: DataFrame) -> DataFrame:
+    return measured.where("linked").select(F.col("pivot").alias("src"), F.col("node").alias("dst"))
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Label the ends of all links by connected component."""
+    ends = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
+    return connected_components(ends, links)
+
+
+def link_blocks(table: pa.Table) -> pa.Table:
+    """Link the outer members of one block to all near members of another.
+
+    Overlaps of all pairs are one matrix product over the shingles that both
+    blocks have, a few thousand at a time. Every member gets one link to the
+    smallest member of its connected part, so dense blocks return few rows.
+    """
+    sides = [table.filter(pc.equal(table["side"], k)) for k in (0, 1)]
+    nodes = [t["node"].to_numpy() for t in sides]
+    lists = [t["shingles"].combine_chunks() for t in sides]
+    flat = [x.flatten().to_numpy() for x in lists]
+    sizes = [pc.list_value_length(x).to_numpy(zero_copy_only=False) for x in lists]
+    owner = [np.repeat(np.arange(len(n)), n) for n in sizes]
+    both = np.intersect1d(flat[0], flat[1])
+    shared = np.zeros((len(nodes[0]), len(nodes[1])), np.float32)
+    for begin in range(0, len(both), 4096):
+        part = both[begin:begin + 4096]
+        marks = []
+        for values, rows, n in zip(flat, owner, sizes):
+            at = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            hit = part[at] == values
+            marks.append(np.zeros((len(n), len(part)), np.float32))
+            marks[-1][rows[hit], at[hit]] = 1
+        shared += marks[0] @ marks[1].T
+    near = 100 * shared >= 80 * (sizes[0][:, None] + sizes[1][None, :] - shared)
+    near &= nodes[0][:, None] != nodes[1][None, :]
+    labels, largest = [n.copy() for n in nodes], np.iinfo(np.int64).max
+    while near.any():
+        before = labels[0].copy(), labels[1].copy()
+        labels[0] = np.minimum(labels[0], np.where(near, labels[1][None, :], largest).min(axis=1))
+        labels[1] = np.minimum(labels[1], np.where(near, labels[0][:, None], largest).min(axis=0))
+        if all((x == y).all() for x, y in zip(before, labels)):
+            break
+    src, dst = np.concatenate(labels), np.concatenate(nodes)
+    return pa.table({"src": src[src != dst], "dst": dst[src != dst]})
+
+
+def near_links(documents: DataFrame, common: np.ndarray, radius: float = 0.2, leaf: int = 32,
+               block: int = 512) -> DataFrame:
     """Links between sets whose connected components are those of all near pairs.
 
     Members linked to one pivot are connected through it and are not compared
-    with each other. Regions of up to ``leaf`` members are finished at once.
+    with each other. Regions of which up to ``leaf`` members are left compare
+    these directly. Larger ones that overlap are merged into new regions and
+    compared in blocks of about ``block`` members, spread over many tasks.
     """
-    window = Window.partitionBy("key")
+    region = Window.partitionBy("key")
     keys = region_keys(documents, common)
-    regions = (keys.select("key", "node", F.min("node").over(window).alias("pivot"), F.max("node").over(window).alias("last"))
-               .where("pivot != last").select("key", "node", "pivot").distinct())
+    pivot = F.max(F.struct("centrality", "node")).over(region)
+    regions = (keys.select("key", "node", pivot.node.alias("pivot"), F.min("node").over(region).alias("low"),
+                           F.max("node").over(region).alias("high"))
+               .where("low != high").select("key", "node", "pivot").distinct())
     regions = written(regions, "regions")
     sets = written(sets_of(documents, regions.select("node").distinct()), "region-sets")
-    links = []
-    while True:
-        pairs = regions.where("node != pivot").select("pivot", "node").distinct()
-        measured = written(distances(pairs, sets), "region-distances")
-        links.append(measured.where("linked").select(F.col("pivot").alias("src"), F.col("node").alias("dst")))
-        # Only members away from the pivot, and those close enough to one of
-        # them by the triangle inequality, can have links still unknown.
-        nearest_outer = F.min(F.when(~F.col("linked"), F.col("distance"))).over(window)
-        left = (regions.join(measured, ["pivot", "node"])
-                .select("key", "node", "distance", "linked", nearest_outer.alias("outer"))
-                .where(F.col("distance") >= F.col("outer") - radius - 1e-9)
-                .select("key", "node", "distance", "linked", F.count("*").over(window).alias("members"))
-                .where("members > 1"))
-        left = written(left, "region-rest")
-        small = left.where(F.col("members") <= leaf)
-        other = small.select("key", F.col("node").alias("pivot"), F.col("distance").alias("d"), F.col("linked").alias("l"))
-        pairs = (small.join(other, "key")
-                 .where((F.col("pivot") < F.col("node")) & ~(F.col("l") & F.col("linked"))
-                        & (F.abs(F.col("d") - F.col("distance")) <= radius + 1e-9))
-                 .select("pivot", "node").distinct())
-        links.append(written(distances(pairs, sets).where("linked"), "region-links")
-                     .select(F.col("pivot").alias("src"), F.col("node").alias("dst")))
-        large = left.where(F.col("members") > leaf)
-        if large.isEmpty():
-            break
-        pivot = F.min(F.when(~F.col("linked"), F.col("node"))).over(window)
-        regions = large.select("key", "node", pivot.alias("pivot"))
-    out = links[0]
-    for more in links[1:]:
-        out = out.unionByName(more)
-    return out
+    measured = written(distances(regions.where("node != pivot").select("pivot", "node").distinct(), sets),
+                       "region-distances")
+    # Only members away from the pivot, and those close enough to one of them
+    # by the triangle inequality, can have links still unknown.
+    outer = F.min(F.when(~F.col("linked"), F.col("distance"))).over(region)
+    rest = (regions.join(measured, ["pivot", "node"])
+            .select("key", "node", "pivot", "distance", "linked", outer.alias("outer"))
+            .where(F.col("distance") >= F.col("outer") - radius - 1e-9)
+            .select("key", "node", "pivot", "distance", "linked", F.count("*").over(region).alias("members"))
+            .where("members > 1"))
+    rest = written(rest, "region-rest")
+
+    small = rest.where(F.col("members") <= leaf)
+    other = small.select("key", F.col("node").alias("_node"), F.col("distance").alias("_distance"), F.col("linked").alias("_linked"))
+    pairs = (small.drop("pivot").join(other, "key")
+             .where((F.col("_node") < F.col("node")) & ~(F.col("linked") & F.col("_linked"))
+                    & (F.abs(F.col("_distance") - F.col("distance")) <= radius + 1e-9))
+             .select(F.col("_node").alias("pivot"), "node").distinct())
+    links = edges_of(measured).unionByName(edges_of(written(distances(pairs, sets), "region-distances")))
+
+    large = rest.where(F.col("members") > leaf)
+    members = large.groupBy("node").agg(F.min("linked").alias("inner"), F.min("pivot").alias("pivot"))
+    merged = connected_components(
+        large.select("node").unionByName(large.select(F.col("pivot").alias("node"))),
+        large.select(F.col("pivot").alias("src"), F.col("node").alias("dst")).distinct())
+    members = written(members.join(merged, "node").join(sets, "node").select("label", "node", "inner", "shingles"),
+                      "region-members")
+    blocks = members.groupBy("label").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    placed = members.join(blocks, "label").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    rows = placed.where(~F.col("inner")).select("label", F.col("block").alias("i"), every.alias("j"), F.lit(0).alias("side"), "node", "shingles")
+    columns = placed.select("label", every.alias("i"), F.col("block").alias("j"), F.lit(1).alias("side"), "node", "shingles")
+    blocked = (rows.unionByName(columns).groupBy("label", "i", "j").applyInArrow(link_blocks, "src long, dst long"))
+    return links.unionByName(written(blocked, "region-links"))
 
 
 def document_groups(documents: DataFrame) -> DataFrame:
@@ -229,8 +287,7 @@ def document_groups(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     described = written(describe_sets(texts), "shingle-sets")
     links = near_links(texts, rarity(described))
-    ends = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
-    groups = connected_components(ends, links)
+    groups = components(links)
     rows = (described.where("part is null").select("doc_id", F.col("n").alias("n_shingles"), "node")
             .join(groups, "node", "left").withColumn("class", F.coalesce("label", "node")))
     smallest = rows.where("node != 0").groupBy("class").agg(F.min("doc_id").alias("component_id"))

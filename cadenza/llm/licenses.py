@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.common import words
+from cadenza.llm.common import words, written
 
 # Usual notice lines of common licences, as their publishers word them.
 TEMPLATES = {
@@ -80,7 +80,7 @@ def license_scan(files: DataFrame, min_cosine: float = 0.6) -> DataFrame:
     texts = files.select("doc_id", "path", F.coalesce("text", F.lit("")).alias("text"))
     notice_lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(NOTICE))
     plain = F.transform(notice_lines, lambda line: F.array_join(_terms(line), " "))
-    files = texts.select("doc_id", "path", F.array_distinct(plain).alias("notices"))
+    files = written(texts.select("doc_id", "path", F.array_distinct(plain).alias("notices")), "notices")
     lines = files.select("doc_id", "path", F.explode("notices").alias("notice"))
     # Boilerplate repeats: each distinct notice is matched once.
     matched = match_notices(lines.select("notice").distinct(), min_cosine)
