@@ -122,35 +122,29 @@ def region_keys(documents: DataFrame, common: np.ndarray) -> DataFrame:
     return documents.select("text").mapInArrow(pick, "key long, node long, centrality int")
 
 
-def sets_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The shingle sets named in ``nodes``, once each.
-
-    A fixed-size filter of 2^24 bits spares the shuffle most other sets."""
-    cell = F.pmod("node", F.lit(1 << 24))
-    rows = nodes.groupBy(F.shiftright(cell, 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(pmod(node, 64) as int))")).alias("bits")).toLocalIterator()
+def sets_of(documents: DataFrame, holders: DataFrame) -> DataFrame:
+    """The shingle sets of the documents named in ``holders`` (``doc_id``).
+
+    A fixed-size filter of 2^24 bits picks the documents where they are read,
+    so no text is shuffled. It may let others through, which do no harm."""
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24))
+    rows = holders.select(cell.alias("cell")).groupBy(F.shiftright("cell", 6).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(cell & 63 as int))")).alias("bits")).toLocalIterator()
     marks = np.zeros(1 << 18, np.int64)
     for at, bits in rows:
         marks[at] = bits
     shared = documents.sparkSession.sparkContext.broadcast(marks)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
-            for piece in slices(batch, "text", SLICE):
-                found = {}
-                for shingles in shingle_sets(piece.column("text")):
-                    node = _set_id(shingles)
-                    cell = node % (1 << 24)
-                    if node and node not in seen and int(shared.value[cell >> 6]) >> (cell & 63) & 1:
-                        found[node] = shingles.view(np.int64)
-                seen.update(found)
-                if len(seen) > 2_000_000:
-                    seen.clear()
+            cells = batch.column("cell").to_numpy()
+            wanted = shared.value[cells >> 6] >> (cells & 63) & 1
+            for piece in slices(batch.filter(pa.array(wanted.astype(bool))), "text", SLICE):
+                found = {_set_id(x): x.view(np.int64) for x in shingle_sets(piece.column("text")) if len(x)}
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.list_(pa.int64()))], ["node", "shingles"])
 
-    return documents.select("text").mapInArrow(pick, "node long, shingles array<long>").dropDuplicates(["node"])
+    return documents.select("text", cell.alias("cell")).mapInArrow(pick, "node long, shingles array<long>")
 
 
 def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -220,7 +214,7 @@ def link_blocks(table: pa.Table) -> pa.Table:
     return pa.table({"src": src[src != dst], "dst": dst[src != dst]})
 
 
-def near_links(documents: DataFrame, common: np.ndarray, radius: float = 0.2, leaf: int = 32,
+def near_links(documents: DataFrame, described: DataFrame, radius: float = 0.2, leaf: int = 32,
                block: int = 512) -> DataFrame:
     """Links between sets whose connected components are those of all near pairs.
 
@@ -230,30 +224,43 @@ def near_links(documents: DataFrame, common: np.ndarray, radius: float = 0.2, le
     compared in blocks of about ``block`` members, spread over many tasks.
     """
     region = Window.partitionBy("key")
-    keys = region_keys(documents, common)
+    keys = region_keys(documents, rarity(described))
     pivot = F.max(F.struct("centrality", "node")).over(region)
     regions = (keys.select("key", "node", pivot.node.alias("pivot"), F.min("node").over(region).alias("low"),
-                           F.max("node").over(region).alias("high"))
-               .where("low != high").select("key", "node", "pivot").distinct())
+                           F.max("node").over(region).alias("high"), F.count("*").over(region).alias("members"))
+               .where("low != high").select("key", "node", "pivot", "members").distinct())
     regions = written(regions, "regions")
-    sets = written(sets_of(documents, regions.select("node").distinct()), "region-sets")
-    measured = written(distances(regions.where("node != pivot").select("pivot", "node").distinct(), sets),
-                       "region-distances")
+
+    # Sets whose sizes differ by more than a fifth cannot be near.
+    known = described.where("part is null").groupBy("node").agg(F.first("n").alias("size"), F.min("doc_id").alias("doc_id"))
+    pairs = (regions.where("node != pivot").groupBy("pivot", "node").agg(F.max("members").alias("members"))
+             .join(known.select("node", "size"), "node")
+             .join(known.select(F.col("node").alias("pivot"), F.col("size").alias("_size")), "pivot")
+             .withColumn("alike", 5 * F.least("size", "_size") >= 4 * F.greatest("size", "_size")))
+    pairs = written(pairs, "region-pairs")
+    needed = pairs.where("alike or members > 2").select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
+    sets = written(sets_of(documents, known.join(needed, "node", "left_semi")), "region-sets")
+    measured = distances(pairs.where("alike").select("pivot", "node"), sets).distinct()
+    unlike = pairs.where("not alike").select("pivot", "node", F.lit(0.0).alias("distance"), F.lit(False).alias("linked"),
+                                             F.lit(False).alias("known"))
+    measured = written(measured.withColumn("known", F.lit(True)).unionByName(unlike), "region-distances")
     # Only members away from the pivot, and those close enough to one of them
     # by the triangle inequality, can have links still unknown.
     outer = F.min(F.when(~F.col("linked"), F.col("distance"))).over(region)
     rest = (regions.join(measured, ["pivot", "node"])
-            .select("key", "node", "pivot", "distance", "linked", outer.alias("outer"))
-            .where(F.col("distance") >= F.col("outer") - radius - 1e-9)
-            .select("key", "node", "pivot", "distance", "linked", F.count("*").over(region).alias("members"))
+            .select("key", "node", "pivot", "distance", "linked", "known", outer.alias("outer"))
+            .where((F.col("distance") >= F.col("outer") - radius - 1e-9) | ~F.col("known"))
+            .select("key", "node", "pivot", "distance", "linked", "known", F.count("*").over(region).alias("members"))
             .where("members > 1"))
     rest = written(rest, "region-rest")
 
     small = rest.where(F.col("members") <= leaf)
-    other = small.select("key", F.col("node").alias("_node"), F.col("distance").alias("_distance"), F.col("linked").alias("_linked"))
+    other = small.select("key", F.col("node").alias("_node"), F.col("distance").alias("_distance"), F.col("linked").alias("_linked"),
+                         F.col("known").alias("_known"))
     pairs = (small.drop("pivot").join(other, "key")
              .where((F.col("_node") < F.col("node")) & ~(F.col("linked") & F.col("_linked"))
-                    & (F.abs(F.col("_distance") - F.col("distance")) <= radius + 1e-9))
+                    & ((F.abs(F.col("_distance") - F.col("distance")) <= radius + 1e-9)
+                       | ~F.col("known") | ~F.col("_known")))
              .select(F.col("_node").alias("pivot"), "node").distinct())
     links = edges_of(measured).unionByName(edges_of(written(distances(pairs, sets), "region-distances")))
 
@@ -262,7 +269,8 @@ def near_links(documents: DataFrame, common: np.ndarray, radius: float = 0.2, le
     merged = connected_components(
         large.select("node").unionByName(large.select(F.col("pivot").alias("node"))),
         large.select(F.col("pivot").alias("src"), F.col("node").alias("dst")).distinct())
-    members = written(members.join(merged, "node").join(sets, "node").select("label", "node", "inner", "shingles"),
+    members = written(members.join(merged, "node").join(sets, "node").select("label", "node", "inner", "shingles")
+                      .dropDuplicates(["node"]),
                       "region-members")
     blocks = members.groupBy("label").agg(F.ceil(F.count("*") / block).alias("blocks"))
     placed = members.join(blocks, "label").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
@@ -286,7 +294,7 @@ def document_groups(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", "text")
     described = written(describe_sets(texts), "shingle-sets")
-    links = near_links(texts, rarity(described))
+    links = near_links(texts, described)
     groups = components(links)
     rows = (described.where("part is null").select("doc_id", F.col("n").alias("n_shingles"), "node")
             .join(groups, "node", "left").withColumn("class", F.coalesce("label", "node")))
