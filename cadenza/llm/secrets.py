@@ -106,7 +106,7 @@ def fit_character_models(labelled: DataFrame) -> Column:
     return F.split(F.lit(",".join(f"{x:.4f}" for x in ratio)), ",").cast("array<double>")
 
 
-def find_secrets(documents: DataFrame, ratios: Column, min_ratio: float = 0.5) -> DataFrame:
+def find_secrets(documents: DataFrame, ratios: Column, min_ratio: float = 0.1) -> DataFrame:
     """Add ``spans`` to the rows (as one ``row`` struct): known credentials,
     and long words that the random-string model explains better than the
     ordinary one by ``min_ratio`` nats per character or more."""
