@@ -261,18 +261,19 @@ def run_time(responses: DataFrame):
     return responses.agg(F.max("landed_at")).collect()[0][0]
 
 
-# Stream jobs over the given folder's responses file, run until everything
-# landed so far is processed.
+# Stream jobs over the given folder's responses table, run until everything
+# landed so far is processed. The pattern names the table itself, so it may be
+# one file or a folder of part files.
 
 def stream_response_health(spark: SparkSession, folder: str) -> DataFrame:
     store = fresh_store(spark, "health")
-    stream = landing_stream(spark, folder, pattern="responses.parquet")
+    stream = landing_stream(spark, f"{folder}/responses.parque[t]")
     return stream_jobs.stream_response_health(stream, store)
 
 
 def stream_album_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     store = fresh_store(spark, "first-seen")
-    stream = landing_stream(spark, folder, pattern="responses.parquet")
+    stream = landing_stream(spark, f"{folder}/responses.parque[t]")
     return stream_jobs.stream_album_first_seen(stream, store)
 
 

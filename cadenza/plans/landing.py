@@ -130,7 +130,8 @@ def album_track_wide(responses: DataFrame) -> DataFrame:
         F.col("album.total_tracks").alias("total_tracks"),
         F.get(F.col("album.artists"), 0)["name"].alias("artist_name"),
         F.get(F.col("album.artists"), 0)["id"].alias("artist_id"))
-    listing = latest_listings(responses)
+    # An album may list a track twice; the wide row is kept once.
+    listing = latest_listings(responses).groupBy("album_id", "track_id").agg(F.min("track_name").alias("track_name"))
     feats = latest_features(responses).select(
         F.col("id").alias("track_id"), *schemas.FEATURES)
     pops = latest_tracks(responses).select(

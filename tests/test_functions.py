@@ -76,3 +76,10 @@ def test_null_ids_never_join(spark):
         "album_release_date date, popularity int")
     got = [r.track_id for r in reports.baseline_rows(features, details).collect()]
     assert got == ["t1"]
+
+
+def test_lists_of_any_length(spark):
+    row = spark.range(1).select(
+        F.size(json_string_list(F.concat(F.lit('["DE"'), F.repeat(F.lit(', "US"'), 99_999), F.lit("]")))).alias("markets"),
+        F.size(pg_array_elements(F.concat(F.lit('{"A, B"'), F.repeat(F.lit(",Cee"), 99_999), F.lit("}")))).alias("artists")).head()
+    assert tuple(row) == (100_000, 100_000)
