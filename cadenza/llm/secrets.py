@@ -74,10 +74,12 @@ def _codes(word: Column) -> Column:
 def labelled_strings(documents: DataFrame) -> DataFrame:
     """Training strings from a corpus: the values that fixed patterns find are
     labelled random, all other long words ordinary. Each string counts once."""
-    scanned = _scan(documents.select("text"))
-    known = scanned.select(F.explode("known.word").alias("word"), F.lit(True).alias("random"))
-    free = scanned.select(F.explode("free.word").alias("word"), F.lit(False).alias("random"))
-    return known.unionByName(free).groupBy("word").agg(F.max("random").alias("random"))
+    def labelled(spans: str, random: bool) -> Column:
+        return F.transform(spans, lambda s: F.struct(s.word.alias("word"), F.lit(random).alias("random")))
+
+    return (_scan(documents.select("text"))
+            .select(F.inline(F.concat(labelled("known", True), labelled("free", False))))
+            .groupBy("word").agg(F.max("random").alias("random")))
 
 
 def fit_character_models(labelled: DataFrame) -> Column:
