@@ -6,6 +6,7 @@ from cadenza.functions.dates import earlier_first, release_date_from_text, wall_
 from cadenza.functions.text import (
     first_artist_field,
     json_string_list,
+    json_text,
     lower_text,
     normalised_name,
     pg_array_elements,
@@ -18,6 +19,7 @@ __all__ = [
     "wall_clock",
     "first_artist_field",
     "json_string_list",
+    "json_text",
     "lower_text",
     "normalised_name",
     "pg_array_elements",

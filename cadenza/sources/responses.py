@@ -39,46 +39,47 @@ def parsed_body(body: Column | None = None) -> Column:
 
 
 _BLANKS = " \t\r\n"
+# The parser stops after one complete value and ignores what follows. So a body
+# is checked as the first element of a list that ends in this mark.
+_END = "end of the body"
+
+
+def _enclosed(body: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f', "{_END}"]')))
 
 
 def reject_reason(endpoint: Column | None = None,
                   request_key: Column | None = None,
                   body: Column | None = None,
-                  parsed: Column | None = None) -> Column:
+                  enclosed: Column | None = None) -> Column:
     """Why a response cannot be used, or NULL when it can. Checked in order:
     'endpoint' (unknown endpoint), 'empty', 'not_json', 'error' (top-level
     error field), 'shape' and 'key_mismatch'.
 
-    Pass ``parsed`` (the body parsed once, as a column of its own) so the
+    Pass ``enclosed`` (the body parsed once, as a column of its own) so the
     branches below share one parse; ``with_reason`` does that."""
     endpoint = F.col("endpoint") if endpoint is None else endpoint
     request_key = F.col("request_key") if request_key is None else request_key
     body = F.col("body") if body is None else body
-    v = parsed if parsed is not None else parsed_body(body)
-    trimmed = F.trim(body, F.lit(_BLANKS))
-    first, last = F.left(trimmed, F.lit(1)), F.right(trimmed, F.lit(1))
-    is_object = first == F.lit("{")
-    # the parser stops after one complete value: the last non-blank
-    # character must close it, which catches text after an object or list
-    closed = (F.when(is_object, last == F.lit("}"))
-              .when(first == F.lit("["), last == F.lit("]"))
-              .otherwise(F.lit(True)))
-    has_error = F.variant_get(v, "$.error", "variant").isNotNull()
+    v = enclosed if enclosed is not None else _enclosed(body)
+    complete = F.coalesce(F.try_variant_get(v, "$[1]", "string") == F.lit(_END), F.lit(False))
+    is_object = F.left(F.trim(body, F.lit(_BLANKS)), F.lit(1)) == F.lit("{")
+    has_error = F.variant_get(v, "$[0].error", "variant").isNotNull()
     list_ok = F.lit(False)
     for endpoint_name, path in LIST_PATHS.items():
         list_ok = F.when(endpoint == F.lit(endpoint_name),
-                         F.try_variant_get(v, path, "array<variant>").isNotNull()
+                         F.try_variant_get(v, "$[0]" + path[1:], "array<variant>").isNotNull()
                          ).otherwise(list_ok)
-    id_variant = F.variant_get(v, "$.id", "variant")
+    id_variant = F.variant_get(v, "$[0].id", "variant")
     id_is_text = F.coalesce(F.schema_of_variant(id_variant) == F.lit("STRING"), F.lit(False))
     keyed = endpoint.isin(*KEYED_ENDPOINTS)
     shape_ok = is_object & F.when(keyed, id_is_text).otherwise(list_ok)
-    id_text = F.try_variant_get(v, "$.id", "string")
+    id_text = F.try_variant_get(v, "$[0].id", "string")
     key_ok = F.coalesce(id_text == request_key, F.lit(False))
     return (
         F.when(~F.coalesce(endpoint.isin(*ENDPOINTS), F.lit(False)), F.lit("endpoint"))
-        .when(body.isNull() | (trimmed == F.lit("")), F.lit("empty"))
-        .when(v.isNull() | ~closed, F.lit("not_json"))
+        .when(body.isNull() | ~body.rlike(r"(?U)\S"), F.lit("empty"))
+        .when(~complete, F.lit("not_json"))
         .when(is_object & has_error, F.lit("error"))
         .when(~shape_ok, F.lit("shape"))
         .when(keyed & ~key_ok, F.lit("key_mismatch"))
@@ -89,8 +90,8 @@ def with_reason(responses: DataFrame) -> DataFrame:
     """The responses with a ``reason`` column (NULL for usable rows). The
     body is parsed once, in a projection of its own, and every check reads
     that parse."""
-    return (responses.withColumn("_v", parsed_body())
-            .withColumn("reason", reject_reason(parsed=F.col("_v")))
+    return (responses.withColumn("_v", _enclosed(F.col("body")))
+            .withColumn("reason", reject_reason(enclosed=F.col("_v")))
             .drop("_v"))
 
 

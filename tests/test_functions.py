@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions import (
     json_string_list,
+    json_text,
     normalised_name,
     pg_array_elements,
     pg_array_text,
@@ -83,3 +84,18 @@ def test_lists_of_any_length(spark):
         F.size(json_string_list(F.concat(F.lit('["DE"'), F.repeat(F.lit(', "US"'), 99_999), F.lit("]")))).alias("markets"),
         F.size(pg_array_elements(F.concat(F.lit('{"A, B"'), F.repeat(F.lit(",Cee"), 99_999), F.lit("}")))).alias("artists")).head()
     assert tuple(row) == (100_000, 100_000)
+
+
+def test_json_text_spaces_only_between_values(spark):
+    df = spark.sql("""SELECT array('US', 'a,b:"c', NULL) AS l, array(named_struct('h', 1, 'u', 'x:y')) AS s,
+                             cast(NULL AS array<string>) AS n""")
+    got = df.select(*[json_text(c) for c in (df.l, df.s, df.n)]).first()
+    assert tuple(got) == (r'["US", "a,b:\"c", null]', '[{"h": 1, "u": "x:y"}]', None)
+
+
+def test_csv_keeps_control_characters_null_and_empty_apart(spark, tmp_path):
+    from cadenza.pipelines.export import read_csv, write_sorted_csv
+
+    rows = [("a", "\u0001"), ("b", ""), ("c", None), ("d", 'x,"y"\n ')]
+    write_sorted_csv(spark.createDataFrame(rows, "k string, v string"), f"{tmp_path}/out", ("k",))
+    assert sorted(map(tuple, read_csv(spark, f"{tmp_path}/out", "k string, v string").collect())) == rows

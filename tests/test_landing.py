@@ -60,12 +60,19 @@ def test_reject_reasons_in_order(spark):
         ("new_releases", "p2", T0, T0, '{"albums": {"items": []}}'),
         ("weather", "w1", T0, T0, '{}'),
         ("track", "k10", T0, T0, '{"id": "k10"} trailing'),
+        ("track", "k11", T0, T0, '{"id": "k11"} {"x": 1}'),
+        ("track", "k12", T0, T0, '{"id": "k12"} junk}'),
+        ("track", "k13", T0, T0, '{"id": "k13"}}'),
+        ("track", "k14", T0, T0, '{"id": "k14"}] }'),
+        ("track", "k15", T0, T0, "\f\u00a0"),
     ]
     got = {r.request_key: r.reason
            for r in R.response_rejects(_resp(spark, rows)).collect()}
     assert got == {"k1": "empty", "k2": "empty", "k3": "not_json", "k4": "not_json",
                    "k5": "error", "k6": "shape", "k7": "shape", "k8": "key_mismatch",
-                   "p1": "shape", "w1": "endpoint", "k10": "not_json"}
+                   "p1": "shape", "w1": "endpoint", "k10": "not_json",
+                   "k11": "not_json", "k12": "not_json", "k13": "not_json", "k14": "not_json",
+                   "k15": "empty"}
 
 
 def test_latest_valid_prefers_fetch_then_landing_then_body(spark):
