@@ -317,3 +317,26 @@ def weekly_feature_trends(spark: SparkSession, folder: str) -> DataFrame:
 def artist_top_track_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
     return landing.artist_top_track_coverage(t.responses, t.track_details)
+
+
+def album_popularity_trend(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return landing.album_popularity_trend(t.responses, t.new_releases)
+
+
+def feed_poll_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.feed_poll_coverage(TableFolder(spark, folder).responses)
+
+
+def feed_position_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return landing.feed_position_popularity(t.responses, t.new_releases, t.track_details)
+
+
+def pending_requests(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return landing.pending_requests(t.responses, t.new_releases, t.audio_features, t.track_details)
+
+
+def explicit_share_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.explicit_share_by_week(TableFolder(spark, folder).track_details)

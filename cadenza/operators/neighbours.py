@@ -1,125 +1,73 @@
-"""Exact k nearest neighbours among points in a low-dimensional space,
-without comparing every pair.
+"""The k nearest neighbours of every point, from a bounded number of
+candidates each.
 
-Points are projected onto their three principal axes (an orthonormal
-projection never increases distances) and placed in a grid of cubes there.
-Each point first compares itself with the points of its own and the 26
-adjacent cubes and keeps its k closest; the k-th distance r bounds where any
-closer point can lie, and every such point sits in a cube within ceil(r / s)
-steps of its own (s the cube side). Points whose bound reaches past the
-adjacent cubes (or that found fewer than k) search again over the wider
-block of cubes the bound implies, doubling it while fewer than k are found.
-So the result is exact, and in evenly spread data each point compares with
-a few dozen others. Points whose block of 27 cubes is crowded (a dense
-cluster) search a grid four times finer instead, which holds the same points,
-so they too compare with a bounded neighbourhood unless the cluster is
-denser still.
+Several random trees cut the points into small leaves: every level halves each
+part at the median of a random direction. Close points mostly share a leaf in
+at least one tree. Each leaf is compared on its own and the best of all trees
+is kept, so a point meets at most ``trees * leaf`` others however many there
+are. Distances are exact. Up to ``leaf`` points form a single leaf, and the
+result is exact too; beyond that a few true neighbours may be missed.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.session import shared_root
 
 
-def k_nearest(points: DataFrame, k: int, key: str = "name", vec: str = "vec",
-              crowd: int = 512) -> DataFrame:
-    """For each point, its ``k`` nearest other points by Euclidean distance,
-    ties by key. ``points`` has a string ``key`` and an ``array<double>``
-    ``vec``. Returns (key, rank, neighbour, distance)."""
-    shared_root(points.sparkSession)
-    dims = len(points.select(vec).first()[0])
-    pts = points.select(key, vec)
-    axes = min(3, dims)
-    pca = PCA(k=axes, inputCol="_v", outputCol="_p").fit(
-        pts.select(array_to_vector(vec).alias("_v")))
-    proj = (pca.transform(pts.withColumn("_v", array_to_vector(vec)))
-            .select(key, vec, vector_to_array("_p").alias("p")))
-    stats = proj.agg(F.count(F.lit(1)).alias("n"),
-                     *[F.min(F.col("p")[i]).alias(f"lo{i}") for i in range(axes)],
-                     *[F.max(F.col("p")[i]).alias(f"hi{i}") for i in range(axes)]).first()
-    n = stats["n"]
-    spans = [max(stats[f"hi{i}"] - stats[f"lo{i}"], 1e-9) for i in range(axes)]
-    side = max((math.prod(spans) * 8.0 / max(n, 1)) ** (1.0 / axes), 1e-9)
-    lows = [stats[f"lo{i}"] for i in range(axes)]
+def _directions(trees: int, level: int, dims: int) -> list[list[float]]:
+    return np.random.default_rng([level, dims]).standard_normal((trees, dims)).tolist()
 
-    def cells(width: float) -> list:
-        return ([F.floor((F.col("p")[i] - F.lit(lows[i])) / F.lit(width)).cast("long")
-                 .alias(f"c{i}") for i in range(axes)]
-                + [F.lit(0).cast("long").alias(f"c{i}") for i in range(axes, 3)])
 
-    coarse = proj.select(key, vec, *cells(side)).checkpoint()
-    # artists whose block of 27 cubes is crowded search a grid four times
-    # finer, so a dense cluster does not make each member compare with all
-    # of it; the search is exact in either grid
-    per_cube = coarse.groupBy("c0", "c1", "c2").agg(F.count(F.lit(1)).alias("_m"))
-    span1 = F.sequence(F.lit(-1), F.lit(1))
-    block = (per_cube
-             .withColumn("c0", F.explode(F.transform(span1, lambda o: F.col("c0") + o)))
-             .withColumn("c1", F.explode(F.transform(span1, lambda o: F.col("c1") + o)))
-             .withColumn("c2", F.explode(F.transform(span1, lambda o: F.col("c2") + o)))
-             .groupBy("c0", "c1", "c2").agg(F.sum("_m").alias("_block")))
-    crowded = (coarse.join(block, ["c0", "c1", "c2"])
-               .where(F.col("_block") > F.lit(crowd)).select(key).checkpoint())
-    found = _search_grid(coarse, coarse.join(crowded, key, "left_anti"), side, k, key, vec)
-    if not crowded.isEmpty():
-        fine_side = side / 4.0
-        fine = proj.select(key, vec, *cells(fine_side)).checkpoint()
-        found = found.unionByName(_search_grid(
-            fine, fine.join(crowded, key, "left_semi"), fine_side, k, key, vec))
-    return found
+def tree_leaves(points: DataFrame, trees: int, leaf: int, key: str, vec: str) -> DataFrame:
+    """Every point once per tree: ``key``, ``vec``, ``tree`` and its ``node``."""
+    count = points.count()
+    placed = points.select(key, vec).withColumn("node", F.lit(1).cast("long"))
+    if count <= leaf:
+        return placed.withColumn("tree", F.lit(0))
+    dims = len(points.select(vec).first()[0])
+    placed = placed.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+    for level in range(math.ceil(math.log2(count / leaf))):
+        listed = F.array(*[F.array(*[F.lit(x) for x in d]) for d in _directions(trees, level, dims)])
+        along = F.aggregate(F.zip_with(vec, F.get(listed, F.col("tree")), lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+        # Equal points are told apart by name, so they fill both halves alike.
+        placed = placed.withColumn("_along", along + F.pmod(F.xxhash64(key, "tree", F.lit(level)), F.lit(1 << 20)) * 1e-15)
+        medians = placed.groupBy("tree", "node").agg(F.percentile_approx("_along", 0.5, 1000).alias("_median"))
+        placed = (placed.join(medians, ["tree", "node"])
+                  .select(key, vec, "tree", (2 * F.col("node") + (F.col("_along") > F.col("_median")).cast("long")).alias("node"))
+                  .checkpoint())
+    return placed
 
 
-def _search_grid(grid: DataFrame, queries: DataFrame, side: float, k: int, key: str,
-                 vec: str) -> DataFrame:
-    """Exact k nearest neighbours of ``queries`` among all points of
-    ``grid`` (both carrying cube coordinates c0, c1, c2 of side ``side``)."""
-    extent = grid.agg(*[(F.max(f"c{i}") - F.min(f"c{i}")).alias(f"e{i}")
-                        for i in range(3)]).first()
-    whole = max(v or 0 for v in extent)
+def k_nearest(points: DataFrame, k: int, key: str = "name", vec: str = "vec",
+              trees: int = 16, leaf: int = 512) -> DataFrame:
+    """For each point, its ``k`` nearest other points by Euclidean distance,
+    ties by key. ``points`` has a unique string ``key`` and an
+    ``array<double>`` ``vec``. Returns (key, rank, neighbour, distance)."""
+    shared_root(points.sparkSession)
 
-    def search(asking: DataFrame) -> DataFrame:
-        """The k closest points within each query's ``_reach`` cubes per
-        axis of its own cube."""
-        span = F.sequence(-F.col("_reach"), F.col("_reach"))
-        asks = (asking.select(F.col(key).alias("_q"), F.col(vec).alias("_qv"), "_reach",
-                               "c0", "c1", "c2")
-                .withColumn("c0", F.explode(F.transform(span, lambda o: F.col("c0") + o)))
-                .withColumn("c1", F.explode(F.transform(span, lambda o: F.col("c1") + o)))
-                .withColumn("c2", F.explode(F.transform(span, lambda o: F.col("c2") + o))))
-        pairs = asks.join(grid, ["c0", "c1", "c2"]).where(F.col("_q") != F.col(key))
-        dist = F.sqrt(F.aggregate(F.zip_with("_qv", vec, lambda a, b: (a - b) * (a - b)),
-                                  F.lit(0.0), lambda acc, x: acc + x))
-        ranked = pairs.select(F.col("_q").alias(key), F.col(key).alias("neighbour"),
-                              dist.alias("distance"), "_reach")
-        w = Window.partitionBy(key).orderBy("distance", "neighbour")
-        return (ranked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-                .checkpoint())
+    def closest(part: pd.DataFrame) -> pd.DataFrame:
+        # Code-point order, which is how Spark orders text.
+        part = part.iloc[np.argsort([name.encode() for name in part[key]])]
+        names, x = part[key].to_numpy(), np.stack(part[vec].to_numpy())
+        kept = min(k, len(x) - 1)
+        best, distances = np.empty((len(x), kept), int), np.empty((len(x), kept))
+        for i, point in enumerate(x):
+            distance = np.sqrt(((x - point) ** 2).sum(axis=1))
+            distance[i] = np.inf
+            best[i] = np.argsort(distance, kind="stable")[:kept]
+            distances[i] = distance[best[i]]
+        return pd.DataFrame({key: np.repeat(names, kept), "neighbour": names[best.ravel()], "distance": distances.ravel()})
 
-    pending = queries.withColumn("_reach", F.lit(1).cast("long"))
-    done = None
-    while True:
-        found = search(pending)
-        bound = found.groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
-                                       F.max("distance").alias("_r"))
-        status = pending.select(key, "c0", "c1", "c2", vec, "_reach").join(bound, key, "left")
-        # a search is exact once it covered every cube a closer point could be in
-        needed = F.when(F.coalesce(F.col("_n"), F.lit(0)) < k, F.col("_reach") * 2).otherwise(
-            F.ceil(F.col("_r") / F.lit(side)).cast("long"))
-        covered = (F.col("_reach") >= F.lit(whole)) | (needed <= F.col("_reach"))
-        status = status.withColumn("_ok", covered).withColumn(
-            "_next", F.least(F.greatest(needed, F.col("_reach") + 1), F.lit(max(whole, 1))))
-        status = status.checkpoint()
-        kept = found.join(status.where("_ok").select(key), key, "left_semi")
-        done = kept if done is None else done.unionByName(kept)
-        rest = status.where(~F.col("_ok"))
-        if rest.isEmpty():
-            break
-        pending = rest.select(key, vec, "c0", "c1", "c2", F.col("_next").alias("_reach"))
-    return done.select(key, "rank", "neighbour", "distance")
+    near = (tree_leaves(points, trees, leaf, key, vec).groupBy("tree", "node")
+            .applyInPandas(closest, f"`{key}` string, neighbour string, distance double")
+            .groupBy(key, "neighbour").agg(F.min("distance").alias("distance")))
+    order = Window.partitionBy(key).orderBy("distance", "neighbour")
+    return (near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select(key, "rank", "neighbour", "distance"))

@@ -431,3 +431,23 @@ SELECT CAST(date_trunc('week', release_date) AS DATE) AS week_start, count(*) AS
        avg(popularity) AS avg_popularity, {_AVG_FEATURES}
 FROM ({_BASELINE}) b WHERE release_date IS NOT NULL GROUP BY 1
 """
+
+
+def explicit_share_by_week(track_details: DataFrame) -> DataFrame:
+    """Tracks per Monday-to-Sunday release week and the share of explicit ones
+    among those whose flag is known."""
+    flag = F.lower("explicit")
+    explicit, known = F.count_if(flag == "true"), F.count_if(flag.isin("true", "false"))
+    return (track_details.where("album_release_date is not null")
+            .groupBy(week_start(F.col("album_release_date")).alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("tracks"), explicit.alias("explicit_tracks"),
+                 F.try_divide(explicit, known).alias("explicit_share")))
+
+
+EXPLICIT_SHARE_BY_WEEK_SQL = """
+SELECT CAST(date_trunc('week', album_release_date) AS DATE) AS week_start, count(*) AS tracks,
+       count(*) FILTER (lower(explicit) = 'true') AS explicit_tracks,
+       count(*) FILTER (lower(explicit) = 'true')
+         / nullif(count(*) FILTER (lower(explicit) IN ('true', 'false')), 0) AS explicit_share
+FROM track_details WHERE album_release_date IS NOT NULL GROUP BY 1
+"""

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza import schemas
-from cadenza.functions import earlier_first, normalised_name, release_date_from_text, wall_clock
+from cadenza.functions import earlier_first, normalised_name, release_date_from_text, wall_clock, week_start
 from cadenza.operators.ranking import number_within_spread
 from cadenza.sources import responses as R
 
@@ -143,9 +143,9 @@ def album_track_wide(responses: DataFrame) -> DataFrame:
 
 
 def _track_observations(responses: DataFrame) -> DataFrame:
-    """Usable track responses, exact repeats once: id, popularity,
-    fetched_at, landed_at and body."""
-    valid = R.distinct_valid(responses, "track")
+    """Usable track responses: id, popularity, fetched_at, landed_at and
+    body. Exact repeats stay; no use of them counts rows."""
+    valid = R.valid_responses(responses, "track")
     pop = F.try_variant_get(R.parsed_body(), "$.popularity", "int")
     return valid.select(F.col("request_key").alias("id"), pop.alias("popularity"),
                         "fetched_at", "landed_at", "body")
@@ -301,7 +301,7 @@ def artist_name_variants(responses: DataFrame, new_releases: DataFrame) -> DataF
 def feed_presence(responses: DataFrame, new_releases: DataFrame) -> DataFrame:
     """When each album entered and left the feed, how many polls listed it,
     its best position and whether it is stored."""
-    entries = R.feed_entries(R.distinct_valid(responses, "new_releases")).where(
+    entries = R.feed_entries(R.valid_responses(responses, "new_releases")).where(
         F.col("album.id").isNotNull())
     per_album = entries.groupBy(F.col("album.id").alias("album_id")).agg(
         F.min("fetched_at").alias("first_listed_at"),
@@ -315,20 +315,17 @@ def feed_presence(responses: DataFrame, new_releases: DataFrame) -> DataFrame:
 
 
 def response_error_rates(responses: DataFrame) -> DataFrame:
-    """Daily landing-zone health per endpoint. Equal rows are first
-    collapsed to one row with a count (combined per task), so each body is
-    validated once however often it landed."""
-    grouped = (responses.groupBy(*R.RESPONSE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-               .withColumn("_v", R.parsed_body()))
-    is_object = F.left(F.trim(F.col("body"), F.lit(" \t\r\n")), F.lit(1)) == F.lit("{")
-    limited = F.coalesce(
-        is_object & (F.try_variant_get("_v", "$.error.status", "bigint") == F.lit(429)),
-        F.lit(False))
+    """Daily landing-zone health per endpoint. Bodies are judged where they
+    are read; equal rows are then counted by a digest of the body, so no body
+    is shuffled."""
     late = F.col("landed_at") > F.col("fetched_at") + F.expr("INTERVAL 24 HOURS")
-    flagged = grouped.select(
-        "endpoint", F.to_date("fetched_at").alias("day"), "n",
-        R.reject_reason(parsed=F.col("_v")).isNotNull().alias("rej"), limited.alias("lim"),
-        F.coalesce(late, F.lit(False)).alias("late"))
+    flagged = (R.judged(responses)
+               .groupBy("endpoint", "request_key", "fetched_at", "landed_at", F.sha2("body", 256).alias("digest"),
+                        F.col("reason").isNotNull().alias("rej"),
+                        F.coalesce(F.col("error_status") == 429, F.lit(False)).alias("lim"))
+               .agg(F.count(F.lit(1)).alias("n"))
+               .select("endpoint", F.to_date("fetched_at").alias("day"), "n", "rej", "lim",
+                       F.coalesce(late, F.lit(False)).alias("late")))
 
     def weighted(flag: str) -> Column:
         return F.sum(F.when(F.col(flag), F.col("n")).otherwise(F.lit(0))).cast("bigint")
@@ -340,6 +337,100 @@ def response_error_rates(responses: DataFrame) -> DataFrame:
         weighted("late").alias("late"))
 
 
+def album_popularity_trend(responses: DataFrame, new_releases: DataFrame) -> DataFrame:
+    """Popularity of each stored album per Monday-to-Sunday week, from the
+    fetches of its tracks. A track counts once a week, by its latest fetch
+    with a popularity."""
+    album_id = F.try_variant_get(R.parsed_body(), "$.album.id", "string")
+    popularity = F.try_variant_get(R.parsed_body(), "$.popularity", "int")
+    latest = (R.valid_responses(responses, "track")
+              .select("request_key", "fetched_at", "landed_at", "body", album_id.alias("album_id"),
+                      popularity.alias("popularity"), week_start(F.to_date("fetched_at")).alias("week_start"))
+              .where("album_id is not null and popularity is not null and week_start is not null")
+              .groupBy("album_id", "week_start", "request_key")
+              .agg(F.max_by("popularity", _order_desc_latest()).alias("popularity")))
+    weekly = latest.groupBy("album_id", "week_start").agg(
+        F.count(F.lit(1)).alias("tracks"), F.avg("popularity").alias("avg_popularity"))
+    stored = new_releases.groupBy("album_id").agg(F.min("album_name").alias("album_name"))
+    return weekly.join(stored, "album_id").select("album_id", "week_start", "album_name", "tracks", "avg_popularity")
+
+
+def feed_poll_coverage(responses: DataFrame) -> DataFrame:
+    """Whether the feed was polled often enough: per poll, how many of its
+    albums are new and how many the poll before listed too. A poll that shares
+    none with the one before may have missed releases."""
+    polls = (R.valid_responses(responses, "new_releases").groupBy("request_key", "fetched_at")
+             .agg(F.max_by("body", F.struct("landed_at", "body")).alias("body")))
+    ids = F.try_variant_get(R.parsed_body(), "$.albums.items", "array<struct<id:string>>")["id"]
+    polls = polls.select("request_key", "fetched_at", F.array_compact(F.array_distinct(ids)).alias("ids"))
+    polls = number_within_spread(polls, [], [F.col("fetched_at"), F.col("request_key")], rank_col="n")
+    listed = polls.select("n", F.explode("ids").alias("album_id"))
+    first = listed.groupBy("album_id").agg(F.min("n").alias("n")).groupBy("n").agg(F.count(F.lit(1)).alias("new_albums"))
+    before = polls.select((F.col("n") + 1).alias("n"), F.col("ids").alias("_ids"), F.col("fetched_at").alias("_at"))
+    shared = F.size(F.array_intersect("ids", "_ids")).cast("long")
+    hours = F.expr("timestampdiff(MICROSECOND, _at, fetched_at)") / 3.6e9
+    later = F.col("n") > 1
+    return (polls.join(first, "n", "left").join(before, "n", "left")
+            .select("request_key", "fetched_at", F.size("ids").cast("long").alias("albums"),
+                    F.coalesce("new_albums", F.lit(0)).cast("long").alias("new_albums"),
+                    F.when(later, shared).alias("shared_albums"), F.when(later, hours).alias("hours_since_previous"),
+                    F.when(later, shared == 0).alias("may_have_missed")))
+
+
+def feed_position_popularity(responses: DataFrame, new_releases: DataFrame, track_details: DataFrame) -> DataFrame:
+    """Mean popularity of the feed's albums by the best position they reached,
+    and the correlation of both. A track's popularity comes from its latest
+    response, or else from its stored row."""
+    fetched = latest_tracks(responses).select(
+        F.col("request_key").alias("id"), F.col("t.album.id").alias("album_id"), F.col("t.popularity").alias("popularity"))
+    stored = (track_details.where("id is not null").select("id", "album_id", "popularity").distinct()
+              .join(fetched.select("id"), "id", "left_anti"))
+    albums = fetched.unionByName(stored).groupBy("album_id").agg(F.avg("popularity").alias("popularity"))
+    placed = (feed_presence(responses, new_releases).select("album_id", "best_position")
+              .join(albums.where("popularity is not null"), "album_id"))
+    # Sums by position are a few rows; the correlation follows from them.
+    x, y = F.col("best_position").cast("double"), F.col("popularity")
+    sums = placed.groupBy("best_position").agg(
+        F.count(F.lit(1)).alias("albums"), F.avg(y).alias("avg_popularity"), F.sum(y).alias("_y"), F.sum(y * y).alias("_yy"))
+    every, n = Window.partitionBy(), F.col("albums")
+    total, sx, sy = F.sum(n).over(every), F.sum(n * x).over(every), F.sum("_y").over(every)
+    spread_x = total * F.sum(n * x * x).over(every) - sx * sx
+    spread_y = total * F.sum("_yy").over(every) - sy * sy
+    both = total * F.sum(x * F.col("_y")).over(every) - sx * sy
+    return sums.select("best_position", "albums", "avg_popularity",
+                       F.when((spread_x > 0) & (spread_y > 1e-9 * sy * sy), both / F.sqrt(spread_x * spread_y)).alias("correlation"))
+
+
+def pending_requests(responses: DataFrame, new_releases: DataFrame, audio_features: DataFrame,
+                     track_details: DataFrame) -> DataFrame:
+    """Requests still needed to complete the known albums: track listings,
+    audio features and track details that are neither stored nor landed.
+    Requests once answered by "not found" are left out."""
+    judged = R.judged(responses)
+    answered = judged.where("reason is null").select("endpoint", "request_key").distinct()
+    feed = R.feed_entries(R.valid_responses(responses, "new_releases")).select(F.col("album.id").alias("album_id"))
+    albums = new_releases.select("album_id").unionByName(feed).where("album_id is not null").distinct()
+    listed = latest_listings(responses).join(albums, "album_id", "left_semi").select(F.col("track_id").alias("id"))
+    tracks = (audio_features.select("id").unionByName(track_details.select("id")).unionByName(listed)
+              .where("id is not null").distinct())
+
+    def without(known: DataFrame, endpoint: str, stored: DataFrame) -> DataFrame:
+        keys = known.toDF("request_key")
+        return (keys.join(stored.toDF("request_key"), "request_key", "left_anti")
+                .select(F.lit(endpoint).alias("endpoint"), "request_key"))
+
+    needed = (without(albums, "album_tracks", track_details.select("album_id"))
+              .unionByName(without(tracks, "audio_features", audio_features.select("id")))
+              .unionByName(without(tracks, "track", track_details.select("id"))))
+    tries = (judged.select("endpoint", "request_key", "fetched_at", "landed_at", F.sha2("body", 256).alias("digest"), "error_status")
+             .distinct().groupBy("endpoint", "request_key")
+             .agg(F.count(F.lit(1)).alias("attempts"), F.max("fetched_at").alias("last_attempt_at"),
+                  F.max(F.coalesce(F.col("error_status") == 404, F.lit(False))).alias("_missing")))
+    return (needed.join(answered, ["endpoint", "request_key"], "left_anti")
+            .join(tries, ["endpoint", "request_key"], "left").where("not coalesce(_missing, false)")
+            .select("endpoint", "request_key", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_attempt_at"))
+
+
 _LEDGER_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
 
 
@@ -642,3 +733,81 @@ SELECT artist_id, count(*) AS top_tracks, count(s.id) AS stored_tracks,
        list_sort(coalesce(list(t.track_id) FILTER (WHERE s.id IS NULL), [])) AS missing_track_ids
 FROM t LEFT JOIN s ON t.track_id = s.id GROUP BY artist_id
 """
+
+ALBUM_POPULARITY_TREND_SQL = _WITH + _TRACK_OBS + """,
+fetches AS (SELECT *, json_extract_string(body, '$.album.id') AS album_id,
+                   CAST(date_trunc('week', fetched_at) AS DATE) AS week_start FROM obs),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY album_id, week_start, id
+                                          ORDER BY fetched_at DESC, landed_at DESC, body DESC) AS r
+             FROM fetches WHERE popularity IS NOT NULL AND week_start IS NOT NULL)
+SELECT album_id, week_start, s.album_name, count(*) AS tracks, avg(popularity) AS avg_popularity
+FROM numbered JOIN (SELECT album_id, min(album_name) AS album_name FROM new_releases GROUP BY 1) s USING (album_id)
+WHERE r = 1 GROUP BY ALL
+"""
+
+FEED_POLL_COVERAGE_SQL = _WITH + """,
+bodies AS (SELECT request_key, fetched_at, body, row_number() OVER (PARTITION BY request_key, fetched_at
+                                                                    ORDER BY landed_at DESC, body DESC) AS r
+           FROM classified WHERE reason IS NULL AND endpoint = 'new_releases'),
+polls AS (SELECT request_key, fetched_at, row_number() OVER (ORDER BY fetched_at, request_key) AS n,
+                 from_json(json_extract(body, '$.albums.items'), '["JSON"]') AS items FROM bodies WHERE r = 1),
+listed AS (SELECT DISTINCT n, json_extract_string(e, '$.id') AS id FROM (SELECT n, unnest(items) AS e FROM polls)
+           WHERE json_extract_string(e, '$.id') IS NOT NULL),
+marked AS (SELECT n, id, min(n) OVER (PARTITION BY id) = n AS fresh,
+                  coalesce(lag(n) OVER (PARTITION BY id ORDER BY n) = n - 1, false) AS again FROM listed),
+counts AS (SELECT n, count(*) AS albums, count(*) FILTER (fresh) AS fresh, count(*) FILTER (again) AS again
+           FROM marked GROUP BY n)
+SELECT request_key, fetched_at, coalesce(albums, 0) AS albums, coalesce(fresh, 0) AS new_albums,
+       CASE WHEN n > 1 THEN coalesce(again, 0) END AS shared_albums,
+       epoch_us(fetched_at - lag(fetched_at) OVER (ORDER BY n)) / 3.6e9 AS hours_since_previous,
+       CASE WHEN n > 1 THEN coalesce(again, 0) = 0 END AS may_have_missed
+FROM polls LEFT JOIN counts USING (n)
+"""
+
+_TRACK_POPULARITY = """,
+fetched AS (SELECT request_key AS id, json_extract_string(body, '$.album.id') AS album_id,
+                  CAST(json_extract(body, '$.popularity') AS INTEGER) AS popularity
+           FROM (SELECT *, row_number() OVER (PARTITION BY request_key
+                                              ORDER BY fetched_at DESC, landed_at DESC, body DESC) AS r
+                 FROM classified WHERE reason IS NULL AND endpoint = 'track') WHERE r = 1)
+"""
+
+FEED_POSITION_POPULARITY_SQL = _WITH + _FEED_ENTRIES + _TRACK_POPULARITY + """,
+positions AS (SELECT json_extract_string(e, '$.id') AS album_id, CAST(min(pos) AS INTEGER) AS best_position
+              FROM fe GROUP BY 1),
+tracks AS (SELECT * FROM fetched UNION ALL
+           SELECT DISTINCT id, album_id, popularity FROM track_details
+           WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM fetched)),
+albums AS (SELECT album_id, avg(popularity) AS popularity FROM tracks GROUP BY 1 HAVING avg(popularity) IS NOT NULL),
+placed AS (SELECT best_position, popularity FROM positions JOIN albums USING (album_id))
+SELECT best_position, count(*) AS albums, avg(popularity) AS avg_popularity,
+       (SELECT corr(best_position, popularity) FROM placed) AS correlation
+FROM placed GROUP BY 1
+"""
+
+PENDING_REQUESTS_SQL = _WITH + _FEED_ENTRIES + """,
+albums AS (SELECT album_id AS id FROM new_releases WHERE album_id IS NOT NULL
+           UNION SELECT json_extract_string(e, '$.id') FROM fe WHERE json_extract_string(e, '$.id') IS NOT NULL),
+valid AS (SELECT DISTINCT endpoint, request_key FROM classified WHERE reason IS NULL),
+listings AS (SELECT body FROM (SELECT *, row_number() OVER (PARTITION BY request_key
+                                                          ORDER BY fetched_at DESC, landed_at DESC, body DESC) AS r
+                             FROM classified WHERE reason IS NULL AND endpoint = 'album_tracks')
+             WHERE r = 1 AND request_key IN (SELECT id FROM albums)),
+tracks AS (SELECT id FROM audio_features UNION SELECT id FROM track_details
+           UNION SELECT json_extract_string(unnest(from_json(json_extract(body, '$.items'), '["JSON"]')), '$.id')
+           FROM listings),
+needed AS (SELECT 'album_tracks' AS endpoint, id AS request_key FROM albums a
+           WHERE NOT EXISTS (SELECT 1 FROM track_details t WHERE t.album_id = a.id)
+           UNION ALL SELECT 'audio_features', id FROM tracks k
+           WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM audio_features f WHERE f.id = k.id)
+           UNION ALL SELECT 'track', id FROM tracks k
+           WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM track_details t WHERE t.id = k.id)),
+tries AS (SELECT endpoint, request_key, count(*) AS attempts, max(fetched_at) AS last_attempt_at,
+                 bool_or(coalesce(CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                                       THEN TRY_CAST(json_extract(body, '$.error.status') AS BIGINT) = 404 END, false))
+                   AS missing
+          FROM (SELECT DISTINCT * FROM responses) GROUP BY ALL)
+SELECT endpoint, request_key, coalesce(attempts, 0) AS attempts, last_attempt_at
+FROM needed ANTI JOIN valid USING (endpoint, request_key) LEFT JOIN tries USING (endpoint, request_key)
+WHERE NOT coalesce(missing, false)
+"""

@@ -95,6 +95,16 @@ def with_reason(responses: DataFrame) -> DataFrame:
             .drop("_v"))
 
 
+def judged(responses: DataFrame) -> DataFrame:
+    """The responses with their ``reason`` and, for JSON objects that report
+    an error, its ``error_status``."""
+    is_object = F.left(F.trim("body", F.lit(_BLANKS)), F.lit(1)) == F.lit("{")
+    status = F.try_variant_get("_v", "$[0].error.status", "bigint")
+    return (responses.withColumn("_v", _enclosed(F.col("body")))
+            .withColumn("reason", reject_reason(enclosed=F.col("_v")))
+            .withColumn("error_status", F.when(is_object, status)).drop("_v"))
+
+
 def response_rejects(responses: DataFrame) -> DataFrame:
     """Responses that cannot be used, each with its reason; repeated input
     rows stay repeated."""

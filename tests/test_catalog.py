@@ -22,6 +22,7 @@ CASES = [
     (jobs.market_availability, catalog.MARKET_AVAILABILITY_SQL),
     (jobs.market_gaps, catalog.MARKET_GAPS_SQL),
     (jobs.weekly_feature_trends, catalog.WEEKLY_FEATURE_TRENDS_SQL),
+    (jobs.explicit_share_by_week, catalog.EXPLICIT_SHARE_BY_WEEK_SQL),
 ]
 
 

@@ -1,7 +1,10 @@
 import subprocess
 import sys
 
-from cadenza.__main__ import available
+from cadenza.__main__ import available, main
+from cadenza.schemas import STORED_TABLES
+from cadenza.sinks.store import fresh_store
+from cadenza.sources.tables import TableFolder
 
 
 def test_every_listed_query_takes_spark_and_folder():
@@ -21,3 +24,20 @@ def test_run_writes_parquet(spark, sf0001, tmp_path):
     assert back.columns == ["week_start", "rank", "album_id", "album_name", "score",
                             "track_count"]
     assert back.count() > 0
+
+
+def test_second_incremental_load_changes_only_the_ledger(spark, sf0001):
+    source = TableFolder(spark, sf0001)
+    store = fresh_store(spark, "command-line", buckets=2)
+    names = ("new_releases", "audio_features", "track_details", "pipeline_logs")
+    for name in names:
+        store.seed(name, source.read(name), STORED_TABLES[name])
+    states = [{n: sorted(map(str, store.read(n).collect())) for n in names}]
+    for _ in range(2):
+        main(["load", "incremental", "--folder", sf0001, "--database", store.database, "--store", store.location,
+              "--run-time", "2024-12-31T06:00:00"])
+        states.append({n: sorted(map(str, store.read(n).collect())) for n in names})
+    seeded, first, second = states
+    assert len(first["new_releases"]) > len(seeded["new_releases"])
+    assert [n for n in names if first[n] != second[n]] == ["pipeline_logs"]
+    assert len(second["pipeline_logs"]) == len(first["pipeline_logs"]) + 2 == len(seeded["pipeline_logs"]) + 4

@@ -25,6 +25,10 @@ CASES = [
     (jobs.album_track_wide, landing.ALBUM_TRACK_WIDE_SQL),
     (jobs.refresh_candidates, landing.REFRESH_CANDIDATES_SQL),
     (jobs.artist_top_track_coverage, landing.ARTIST_TOP_TRACK_COVERAGE_SQL),
+    (jobs.album_popularity_trend, landing.ALBUM_POPULARITY_TREND_SQL),
+    (jobs.feed_poll_coverage, landing.FEED_POLL_COVERAGE_SQL),
+    (jobs.feed_position_popularity, landing.FEED_POSITION_POPULARITY_SQL),
+    (jobs.pending_requests, landing.PENDING_REQUESTS_SQL),
 ]
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadenza import jobs
-from cadenza.operators.neighbours import k_nearest
+from cadenza.operators.neighbours import k_nearest, tree_leaves
 
 
 def _brute(points, k):
@@ -70,14 +70,30 @@ def test_similar_artists_shape(spark, sf001):
     assert all(sorted(v) == [1, 2, 3, 4, 5] for v in per.values())
 
 
-def test_k_nearest_crowded_cluster_uses_fine_grid_and_stays_exact(spark):
+def test_k_nearest_stays_exact_in_a_dense_cluster(spark):
     rnd = random.Random(11)
     pts = [(f"d{i:03d}", [rnd.gauss(0, 0.01) for _ in range(9)]) for i in range(150)]
     pts += [(f"s{i:03d}", [rnd.gauss(0, 5.0) for _ in range(9)]) for i in range(40)]
     df = spark.createDataFrame(pts, "name string, vec array<double>")
     got = {}
-    for r in k_nearest(df, 5, crowd=20).collect():
+    for r in k_nearest(df, 5).collect():
         got.setdefault(r.name, []).append((r["rank"], r.neighbour))
     want = _brute(pts, 5)
     assert {a: [b for _, b in sorted(v)] for a, v in got.items()} == {
         a: [b for b, _ in w] for a, w in want.items()}
+
+
+@pytest.mark.parametrize("copies", [1, 4])
+def test_candidates_stay_bounded_and_recall_high(spark, copies):
+    rnd = random.Random(5)
+    pts = [(f"a{i:04d}", [rnd.gauss(0, 1) for _ in range(9)]) for i in range(600 * copies)]
+    df = spark.createDataFrame(pts, "name string, vec array<double>")
+    sizes = tree_leaves(df, 16, 128, "name", "vec").groupBy("tree", "node").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 140
+    got = {(r.name, r.neighbour) for r in k_nearest(df, 5, leaf=128).collect()}
+    asked = rnd.sample(pts, 200)
+    hits = 0
+    for name, vec in asked:
+        near = sorted((math.dist(vec, v), n) for n, v in pts if n != name)[:5]
+        hits += sum((name, n) in got for _, n in near)
+    assert len(got) == 5 * len(pts) and hits >= 0.9 * 5 * len(asked)
