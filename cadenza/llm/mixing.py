@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from cadenza.llm.common import words, written
 
 
+def with_source(rows: DataFrame, sources: DataFrame, how: str = "inner", salts: int = 64) -> DataFrame:
+    """Join ``sources``, at most one row per ``source_key``, to many rows.
+
+    Each source is joined under ``salts`` keys, among which its rows are spread
+    by ``row_key``, so a source that holds much of the corpus fills many tasks.
+    """
+    spread = sources.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("row_key"), F.lit(salts)).cast("int"))
+    return salted.join(spread, ["source_key", "_salt"], how).drop("_salt")
+
+
 def mix_targets(sources: DataFrame, cap: float) -> DataFrame:
     """Share the summed ``size`` of all sources by ``weight``, capped.
 
@@ -64,7 +75,7 @@ def pareto_copies(rows: DataFrame, odds: Column, seed: int, bins: int = 4096) ->
              .where((F.col("_below") <= F.col("_left"))
                     & (F.col("_left") < F.col("_below") + F.col("_in_bin")))
              .select("source_key", F.col("_bin").alias("_edge"), "_below"))
-    placed = ranked.join(edges, "source_key", "left")
+    placed = with_source(ranked, edges, "left")
 
     running = (Window.partitionBy("source_key").orderBy("_rank", "row_key")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -105,7 +116,7 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (5.0, 2.0
                .withColumn("weight", F.get(listed, F.pmod(place, F.lit(len(weights))))))
     targets = mix_targets(sources, float(cap)).select(
         "source_key", F.col("size").alias("source_size"), "target")
-    rows = sized.join(targets, "source_key")
+    rows = with_source(sized, targets)
     copies = pareto_copies(rows, F.log(F.col("size") + 2.0), seed)
     return copies.select("doc_id", "size", "source_size", "target",
                          (F.col("copies") * F.col("size")).alias("taken"), "copies")
