@@ -15,6 +15,7 @@ ACCESS = "AKIA[A-Z0-9]{14,}"
 HEX = "[0-9a-f]{16,}"
 # Long unbroken strings that a key or an identifier may be.
 LONG_WORD = "[A-Za-z0-9_+/=-]{16,}"
+KEY_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_+/=-"
 KINDS = ("assign", "access", "hex", "random")
 SPAN = "array<struct<start:int,kind:int,end:int,word:string>>"
 
@@ -73,23 +74,37 @@ def _codes(word: Column) -> Column:
 
 def labelled_strings(documents: DataFrame) -> DataFrame:
     """Training strings from a corpus: the values that fixed patterns find are
-    labelled random, all other long words ordinary. Each string counts once."""
-    def labelled(spans: str, random: bool) -> Column:
-        return F.transform(spans, lambda s: F.struct(s.word.alias("word"), F.lit(random).alias("random")))
+    labelled random, words too short for a key ordinary. Each string counts once.
 
-    return (_scan(documents.select("text"))
-            .select(F.inline(F.concat(labelled("known", True), labelled("free", False))))
+    Long words that no pattern knows have no label: they are what the models
+    are to judge, and would teach the ordinary model the keys among them.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    short = F.filter(F.split(text, "[^A-Za-z0-9_+/=-]+"), lambda w: F.length(w).between(2, 15))
+
+    def labelled(strings: Column, random: bool) -> Column:
+        return F.transform(strings, lambda w: F.struct(w.alias("word"), F.lit(random).alias("random")))
+
+    known = F.transform(_known(text), lambda s: s.word)
+    return (documents.select(F.inline(F.concat(labelled(known, True), labelled(short, False))))
             .groupBy("word").agg(F.max("random").alias("random")))
 
 
-def fit_character_models(labelled: DataFrame) -> Column:
+def fit_character_models(labelled: DataFrame, prior: int = 4) -> Column:
     """Train a first-order Markov model of characters for either label.
 
     ``labelled`` has ``word`` and ``random`` (boolean). Returns the log
-    ratio of the two models' transition probabilities (random over ordinary,
-    add-one smoothing) as an array constant indexed by character pair. Only
-    the pair counts, at most 2 * 128 * 128 numbers, reach the driver. Without
-    any labelled string all ratios are 0.
+    ratio of the two models' transition probabilities (random over ordinary)
+    as an array constant indexed by character pair. Only the pair counts, at
+    most 2 * 128 * 128 numbers, reach the driver.
+
+    After a character that was rarely seen, a model falls back to how often
+    each character occurs at all, and from there to evenly drawn key
+    characters (``prior`` of each), so that few strings decide little.
+    Labelled keys may all be of one kind, such as hexadecimal digits; the
+    random model is therefore half the learned one and half the even one. A
+    doubled character never speaks for a key, since rulers and padding consist
+    of them. Without any labelled string no ratio is above 0.
     """
     pairs = (labelled.where("word is not null and random is not null")
              .select("random", F.explode(_codes(F.col("word"))).alias("pair"))
@@ -97,14 +112,18 @@ def fit_character_models(labelled: DataFrame) -> Column:
     counts = {label: [0] * (128 * 128) for label in (True, False)}
     for row in pairs:
         counts[row["random"]][row["pair"]] = row["count"]
+    even = 1 / len(KEY_CHARACTERS)
 
     def transition(label: bool) -> list[float]:
         table = counts[label]
-        return [math.log((table[before * 128 + after] + 1) / (sum(table[before * 128:before * 128 + 128]) + 128))
-                for before in range(128) for after in range(128)] if any(table) else [0.0] * (128 * 128)
-
-    random, ordinary = transition(True), transition(False)
-    ratio = [a - b for a, b in zip(random, ordinary)] if any(random) and any(ordinary) else [0.0] * (128 * 128)
+        totals = [sum(table[before * 128:before * 128 + 128]) for before in range(128)]
+        share = [(sum(table[after::128]) + prior) / (sum(totals) + prior / even) for after in range(128)]
+        return [(table[before * 128 + after] + prior / even * share[after]) / (totals[before] + prior / even)
+                for before in range(128) for after in range(128)]
+
+    ratio = [math.log((a + even) / 2 / b) for a, b in zip(transition(True), transition(False))]
+    for code in range(128):
+        ratio[code * 129] = min(ratio[code * 129], 0.0)
     return F.split(F.lit(",".join(f"{x:.4f}" for x in ratio)), ",").cast("array<double>")
 
 
@@ -123,7 +142,7 @@ def find_secrets(documents: DataFrame, ratios: Column, min_ratio: float = 0.1) -
 def secret_report(documents: DataFrame) -> DataFrame:
     """Where each document holds credentials, by patterns and by character models.
 
-    The models are trained on the long strings of the same documents. Returns
+    The models are trained on strings of the same documents. Returns
     ``doc_id``, the counts ``n_assign``, ``n_access``, ``n_hex`` and
     ``n_random``, ``base_sha256`` (digest of the pattern spans) and ``spans``
     (``kind:start:end`` joined by commas, in code points, end exclusive, in

@@ -143,6 +143,20 @@ def test_character_models_tell_random_strings(spark):
     assert sum(found[i] for i in range(100)) >= 95 and sum(found[i] for i in range(100, 200)) <= 5
 
 
+def test_unlisted_keys_are_found_in_the_table_that_trains_the_models(spark, documents):
+    rng = np.random.default_rng(3)
+    letters = list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
+    keys = ["ghp_" + "".join(rng.choice(letters, 36)) for _ in range(300)]  # made up
+    plain = ["-" * 40, "the_quick_brown_fox_jumps", "overtheharbourtower", "=" * 20]
+    rows = spark.createDataFrame([(1000 + i, f"the key {w} opens it") for i, w in enumerate(keys + plain)], "doc_id long, text string")
+    table = documents.select("doc_id", "text").unionByName(rows)
+    found = {r.doc_id: r.n_random for r in secrets.secret_report(table).collect()}
+    assert sum(found[1000 + i] for i in range(300)) >= 297
+    assert not any(n for i, n in found.items() if i is None or i < 1000 or i >= 1300)
+    masked = secrets.redact_secrets(table, secrets.fit_character_models(secrets.labelled_strings(table)))
+    assert masked.where("text = 'the key [SECRET] opens it'").count() >= 297
+
+
 def test_nearest_vectors_reach_nine_tenths(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(3000, 16)).astype(np.float32)
