@@ -43,7 +43,8 @@ def byte_shards(rows: DataFrame, size: Column, order_by: list[str], shards: int)
     # One row per partition: broadcasting it stays small at any table size.
     placed = numbered.join(F.broadcast(offsets), "_part")
     twice_middle = (2 * (F.col("_bytes_before") + F.col("_end")) - F.col("size")).cast("decimal(38,0)")
-    shard = F.floor(twice_middle * shards / (2 * F.col("_total"))).cast("int")
+    # Whole-number division: a rounded quotient can reach the next shard.
+    shard = F.call_function("div", twice_middle * shards, (2 * F.col("_total")).cast("decimal(38,0)")).cast("int")
     placed = placed.select(*sized.columns, shard.alias("shard"),
                            (F.col("_rows_before") + F.col("_row")).alias("_place"))
     first = placed.groupBy("shard").agg(F.min("_place").alias("_first"))

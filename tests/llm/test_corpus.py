@@ -37,6 +37,12 @@ def test_shard_sizes_are_near_equal(spark):
     assert len(sizes) == 8 and sizes.max() - sizes.min() <= 14
 
 
+def test_a_small_last_row_stays_in_the_last_shard(spark):
+    rows = spark.createDataFrame([(i, 3_000_000_000) for i in range(10)] + [(10, 1500)], "doc_id long, n long")
+    placed = shards.byte_shards(rows, rows["n"], ["doc_id"], 16).toPandas().set_index("doc_id")["shard"]
+    assert placed[10] == 15 and placed.between(0, 15).all()
+
+
 def test_line_rules_count_as_a_plain_loop_does(documents, nothing):
     texts = {r.doc_id: r.text or "" for r in documents.collect()}
     for row in quality.line_rules(documents).collect():
