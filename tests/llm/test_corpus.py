@@ -122,6 +122,24 @@ def test_licences_are_matched_and_inherited(spark, nothing):
     assert found[6] == ("GPL-3.0", "notice", None) and found[5] == found[7] == (None, None, None)
 
 
+def test_full_texts_headers_and_identifiers_are_licences(spark):
+    texts = {t[0]: t[1] for t in licenses.templates() if len(t[1]) > 800}
+    gnu = ["This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by",
+           "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version."]
+    cases = {f"{name}/LICENSE": (text.replace("Copyright (c)", "Copyright (c) 2020 Jane Doe\nAll rights reserved."), name) for name, text in texts.items()}
+    cases |= {
+        "untitled/LICENSE": (texts["MIT"].split("\n\n", 2)[2], "MIT"),
+        "a.py": ("#!/usr/bin/python\n#\n" + "".join(f"# {x}\n" for x in gnu) + "#\nimport os\n", "GPL-3.0"),
+        "b.c": ("/*\n" + "".join(f" * {x}\n" for x in texts["BSD-2-Clause"].split("\n")) + " */\nint main() {}\n", "BSD-2-Clause"),
+        "c.js": ("// SPDX-License-Identifier: Apache-2.0\nlet x = 1", "Apache-2.0"),
+        "d/COPYING": ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n", "GPL-3.0"),
+        "e/LICENSE": ("A story of the sea and of the people in it, and of the licence that they took with the truth.", None),
+        "BSD-3-Clause/x.py": ("code", "BSD-3-Clause")}
+    rows = [(i, path, text) for i, (path, (text, _)) in enumerate(cases.items())]
+    found = {r.path: r.license for r in licenses.license_scan(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert found == {path: name for path, (_, name) in cases.items()}
+
+
 # All credentials below are made up for these tests.
 def test_secrets_are_found_and_masked(spark, documents, nothing):
     key = "AKIA" + "ABCDEFGH12345678"
