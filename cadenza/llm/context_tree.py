@@ -41,36 +41,38 @@ def weigh(estimate: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class Subtree:
-    """All contexts that end in one byte, with their weights.
+    """All contexts that end in the same ``shared`` bytes, with their weights.
 
     ``grams`` holds ``depth`` context bytes and the next byte in one number,
     the newest byte lowest; ``counts`` how often each occurred in training (0
     for grams that only need a score). Every gram takes part in eight binary
-    decisions in each of its contexts of 1 to ``depth`` bytes.
+    decisions in each of its contexts of ``shared`` to ``depth`` bytes.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, depth: int):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, depth: int, shared: int = 1):
         byte = (grams & np.uint64(255)).astype(np.int64)
         self.node = ((256 | byte[:, None]) >> (SHIFTS + 1)).ravel()
         self.bit = ((byte[:, None] >> SHIFTS) & 1).ravel()
         weight = np.repeat(counts.astype(np.float64), 8)
-        context = np.repeat(grams >> np.uint64(8), 8)
+        zeros, ones = weight * (self.bit == 0), weight * (self.bit == 1)
+        context, node = np.repeat(grams >> np.uint64(8), 8), self.node
         self.levels = []
-        below: np.ndarray | None = None
-        inner = np.empty(0, np.int64)
-        for d in range(depth, 0, -1):
-            keys = ((context & np.uint64((1 << 8 * d) - 1)) << np.uint64(8)) | self.node.astype(np.uint64)
-            _, first, at = np.unique(keys, return_index=True, return_inverse=True)
-            zeros = np.bincount(at, weight * (self.bit == 0))
-            ones = np.bincount(at, weight * (self.bit == 1))
+        at: np.ndarray | None = None
+        for d in range(depth, shared - 1, -1):  # each level joins the nodes of the one below
+            context = context & np.uint64((1 << 8 * d) - 1)
+            _, first, up = np.unique((context << np.uint64(8)) | node.astype(np.uint64), return_index=True, return_inverse=True)
+            up = up.astype(np.int32)
+            zeros, ones = np.bincount(up, zeros), np.bincount(up, ones)
             estimate = kt_block(zeros, ones)
-            if below is None:  # the deepest contexts have no mixture
-                whole, own = estimate, np.ones(len(estimate))
+            if at is None:  # the deepest contexts have no mixture
+                at, whole, own = up, estimate, np.ones(len(estimate))
             else:
-                whole, own = weigh(estimate, np.bincount(at[inner], below, len(estimate)))
+                at = up[at]
+                whole, own = weigh(estimate, np.bincount(up, whole))
             self.levels.append((at, zeros, ones, own))
-            below, inner = whole, first
-        self.top = {"node": self.node[first], "zeros": zeros, "ones": ones, "whole": whole}
+            context, node = context[first], node[first]
+        self.top = {"newest": (context & np.uint64(255)).astype(np.int64), "node": node, "zeros": zeros, "ones": ones,
+                    "whole": whole}
 
     def chances(self) -> np.ndarray:
         """For each gram and bit, the mixed chance of that bit within the subtree."""
@@ -86,30 +88,37 @@ def gram_scores(grams: DataFrame, depth: int) -> DataFrame:
     """The log10 probability of each gram's last byte after the bytes before it.
 
     ``grams`` has ``key`` (see ``Subtree``) and ``n``, its count in training.
-    Contexts that end in the same byte are weighted together; the root joins
-    these at most 256 parts through 256 * 255 numbers on the driver.
+    Contexts that end in the same two bytes are weighted together, so a common
+    byte such as the space is spread over many tasks. The driver joins these
+    parts through at most 256 * 255 numbers, one for each newest byte and node.
     """
-    newest = F.shiftright("key", 8).bitwiseAND(F.lit(255))
-    grouped = grams.groupBy(newest)
+    shared = min(depth, 2)
+    grouped = grams.groupBy(F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * shared) - 1)))
 
     def subtree(table: pa.Table) -> Subtree:
-        return Subtree(table["key"].to_numpy().astype(np.uint64), table["n"].to_numpy(), depth)
+        return Subtree(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy(), depth, shared)
 
     def tops(table: pa.Table) -> pa.Table:
         return pa.table(subtree(table).top)
 
-    parts = (grouped.applyInArrow(tops, "node long, zeros double, ones double, whole double")
-             .groupBy("node").agg(F.sum("zeros"), F.sum("ones"), F.sum("whole")).collect())
-    zeros, ones, below = np.zeros(256), np.zeros(256), np.zeros(256)
-    for node, a, b, whole in parts:
-        zeros[node], ones[node], below[node] = a, b, whole
-    own = weigh(kt_block(zeros, ones), below)[1]
+    parts = (grouped.applyInArrow(tops, "newest long, node long, zeros double, ones double, whole double")
+             .groupBy("newest", "node").agg(F.sum("zeros"), F.sum("ones"), F.sum("whole")).collect())
+    zeros, ones, below = np.zeros((3, 256, 256))
+    for newest, node, a, b, whole in parts:
+        zeros[newest, node], ones[newest, node], below[newest, node] = a, b, whole
+    own = np.zeros((256, 256))  # no share where the parts are this level already
+    if shared == 2:
+        below, own = weigh(kt_block(zeros, ones), below)
+    root = zeros.sum(axis=0), ones.sum(axis=0)
+    root_own = weigh(kt_block(*root), below.sum(axis=0))[1]
 
     def score(table: pa.Table) -> pa.Table:
         tree = subtree(table)
-        hit = np.where(tree.bit == 1, ones[tree.node], zeros[tree.node])
-        estimate = (hit + 0.5) / (zeros[tree.node] + ones[tree.node] + 1)
-        mixed = own[tree.node] * estimate + (1 - own[tree.node]) * tree.chances()
+        newest = np.repeat((table["key"].to_numpy() >> 8) & 255, 8)
+        mixed = tree.chances()
+        for at, a, b, share in (((newest, tree.node), zeros, ones, own), (tree.node, *root, root_own)):
+            estimate = (np.where(tree.bit == 1, b[at], a[at]) + 0.5) / (a[at] + b[at] + 1)
+            mixed = share[at] * estimate + (1 - share[at]) * mixed
         return pa.table({"key": table["key"], "value": np.log10(mixed).reshape(-1, 8).sum(axis=1)})
 
     return grouped.applyInArrow(score, "key long, value double")
@@ -177,14 +186,14 @@ def block_keys(documents: DataFrame, depth: int) -> DataFrame:
     return documents.select("block", "trains", "text").mapInArrow(count, "block long, kind int, key long, n long")
 
 
-def text_scores(documents: DataFrame, trains: Column, depth: int = 4, block_bytes: int = 32 << 20) -> DataFrame:
+def text_scores(documents: DataFrame, trains: Column, depth: int = 7, block_bytes: int = 32 << 20) -> DataFrame:
     """Score whole texts by a word model and by a context tree over bytes.
 
     Both models learn from the rows where ``trains`` holds, with A-Z in lower
     case. The word model is a unigram model with add-one smoothing over words
     and one end per text. The context tree predicts each byte (and the end)
-    bit by bit from the 0 to ``depth`` bytes before it; the estimates of all
-    depths are mixed by context-tree weighting.
+    bit by bit from the 0 to ``depth`` (at most 7) bytes before it; the
+    estimates of all depths are mixed by context-tree weighting.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` and ``score`` (log10

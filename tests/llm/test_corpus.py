@@ -1,9 +1,11 @@
 """Corpus operators against plain versions of what they compute."""
 
+import math
 import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +88,44 @@ def test_text_scores_match_a_plain_word_model(documents, nothing):
     assert context_tree.document_scores(nothing).count() == 0
 
 
+def test_context_tree_of_seven_bytes_matches_its_definition(spark):
+    texts = ["the old harbour", "the old tower", "another old harbour", "the harbour"]
+    seen, longer = defaultdict(lambda: [0, 0]), defaultdict(set)
+
+    def decisions(text):
+        data = bytes(7) + text.encode() + b"\0"
+        for i in range(7, len(data)):
+            for k in range(7, -1, -1):
+                yield data[i - 7:i], (256 | data[i]) >> (k + 1), data[i] >> k & 1
+
+    for i, text in enumerate(texts):
+        for context, node, bit in decisions(text):
+            for d in range(8):
+                seen[context[7 - d:], node][bit] += i < 3
+                if d:
+                    longer[context[8 - d:], node].add(context[7 - d:])
+
+    @lru_cache(None)
+    def weights(context, node):
+        a, b = seen[context, node]
+        own = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+        if len(context) == 7:
+            return own, 1.0
+        whole = np.logaddexp(own, sum(weights(c, node)[0] for c in longer[context, node])) - math.log(2)
+        return whole, math.exp(own - math.log(2) - whole)
+
+    def chance(context, node, bit):
+        mixed = 0.0
+        for d in range(7, -1, -1):
+            counts, share = seen[context[7 - d:], node], weights(context[7 - d:], node)[1]
+            mixed = share * (counts[bit] + 0.5) / (sum(counts) + 1) + (1 - share) * mixed
+        return mixed
+
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in context_tree.text_scores(table, table["doc_id"] < 3).collect():
+        assert row.score == pytest.approx(sum(math.log10(chance(*x)) for x in decisions(texts[row.doc_id])), abs=1e-6)
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark, documents, nothing):
     kinds = {"aa": "bada gola rima tuna", "bb": "skrt plng vrst zchw"}
     rng = np.random.default_rng(1)
