@@ -64,6 +64,18 @@ def test_shared_lines_deplete_documents(spark):
     assert not any(kept[i] for i in range(30)) and all(kept[i] for i in kept if i >= 30)
 
 
+def test_shared_lines_are_removed_from_hosts_of_any_size(spark):
+    def own(i):
+        return " ".join(f"{chr(97 + i // 26 ** k % 26)}{chr(98 + k)}" for k in range(12))
+
+    menus = ["home products prices contact imprint login help terms privacy jobs", "home\nour products\nprices\ncontact us\nlogin\nhelp\nterms of use\njobs"]
+    rows = [(i, f"{menus[i % 2]}\n{chr(97 + i // 26)}{chr(97 + i % 26)}", "h") for i in range(60)]
+    rows += [(100 + i, f"{own(i)}\nThank you very much.", "h") for i in range(7000)]
+    found = quality.line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == set(range(60))
+    assert not any(r.words_removed for r in found if r.doc_id >= 100)
+
+
 def test_context_tree_of_depth_one_matches_its_definition():
     grams, counts = np.array([0x6162, 0x6163, 0x6262], np.uint64), np.array([3, 1, 2])
     tree = context_tree.Subtree(grams[:2], counts[:2], 1)
