@@ -94,13 +94,16 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def train(texts: list[str], labels: list[str], alpha: float = 0.3, beta: float = 1.0,
-          l1: float = 0.02, l2: float = 0.5, epochs: int = 3, seed: int = 5) -> LanguageModel:
+          l1: float = 0.02, l2: float = 0.5, epochs: int = 3, seed: int = 5,
+          spread: tuple[np.ndarray, int] | None = None) -> LanguageModel:
     """Multinomial logistic regression on TF-IDF weighted n-grams.
 
     Each example updates the weights of its own n-grams by
     follow-the-regularised-leader with per-coordinate learning rates; the L1
     part of the penalty keeps rare n-grams at exactly 0. Every tenth example
-    is held back to fit the temperature.
+    is held back to fit the temperature. ``spread`` says in how many documents
+    of a larger corpus each bucket occurs, and how many there are; without it
+    the examples are counted.
     """
     languages = sorted(set(labels))
     target = np.array([languages.index(x) for x in labels])
@@ -112,7 +115,8 @@ def train(texts: list[str], labels: list[str], alpha: float = 0.3, beta: float =
         buckets = buckets[buckets < BUCKETS]
         frequency[buckets] += 1
         examples.append((buckets, counts))
-    idf = np.log((1 + len(texts)) / (1 + frequency)) + 0.1
+    frequency, total = spread or (frequency, len(texts))
+    idf = np.log((1 + total) / (1 + frequency)) + 0.1
     idf[BUCKETS] = 0
 
     z, n = np.zeros((BUCKETS + 1, len(languages))), np.zeros((BUCKETS + 1, len(languages)))
@@ -147,12 +151,34 @@ def train(texts: list[str], labels: list[str], alpha: float = 0.3, beta: float =
     return model
 
 
+def document_frequencies(documents: DataFrame) -> np.ndarray:
+    """In how many texts each n-gram bucket occurs. Each task sends at most
+    ``BUCKETS`` counts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(BUCKETS + 1, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text", 1 << 20):
+                grams, begins, _ = character_ngrams([t or "" for t in part.column("text").to_pylist()])
+                text = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(grams))))
+                pairs = np.unique((text[:, None] * (BUCKETS + 1) + grams).ravel())
+                found += np.bincount(pairs % (BUCKETS + 1), minlength=BUCKETS + 1)
+        buckets = np.flatnonzero(found[:BUCKETS])
+        yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(found[buckets])], ["bucket", "n"])
+
+    frequency = np.zeros(BUCKETS + 1)
+    for bucket, n in (documents.select("text").mapInArrow(count, "bucket long, n long")
+                      .groupBy("bucket").agg(F.sum("n")).collect()):
+        frequency[bucket] = n
+    return frequency
+
+
 def fit_languages(labelled: DataFrame, rows_per_language: int = 1000) -> LanguageModel | None:
     """Train on a sample of about ``rows_per_language`` rows of each language.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; rows without a text or
     language are left out. The sample is drawn by a hash of the id, so reruns
-    agree. It is the only part of the corpus that reaches the driver. Returns
+    agree. It is the only part of the corpus that reaches the driver, besides
+    the document frequencies of n-grams, which cover all labelled rows. Returns
     None when no row is labelled.
     """
     usable = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
@@ -165,7 +191,8 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 1000) -> Languag
     rows = usable.where(draw < share[F.col("lang")]).select("text", "lang", "doc_id").collect()
     rows = sorted(rows, key=lambda r: (r["doc_id"] is None, r["doc_id"], r["text"]))
     rows = rows or usable.limit(rows_per_language).collect()
-    return train([r["text"] for r in rows], [r["lang"] for r in rows])
+    return train([r["text"] for r in rows], [r["lang"] for r in rows],
+                 spread=(document_frequencies(usable), sum(counts.values())))
 
 
 def predict_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:

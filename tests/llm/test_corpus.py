@@ -150,6 +150,19 @@ def test_languages_are_told_apart_on_unseen_texts(spark, documents, nothing):
     assert language_id.document_languages(nothing).count() == 0
 
 
+def test_language_weights_cover_all_labelled_documents(documents, monkeypatch):
+    usable = documents.where("text is not null and lang is not null")
+    plain = np.zeros(language_id.BUCKETS + 1)
+    for row in usable.collect():
+        plain[np.unique(language_id.character_ngrams([row.text])[0])] += 1
+    given = {}
+    monkeypatch.setattr(language_id, "train", lambda texts, labels, **more: given.update(more, sample=len(texts)))
+    language_id.fit_languages(documents, rows_per_language=5)
+    frequency, total = given["spread"]
+    assert total == usable.count() > given["sample"]
+    assert (frequency[:-1] == plain[:-1]).all()
+
+
 def test_pieces_equal_the_library(documents, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
