@@ -27,10 +27,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near copies."""
+    """Keep one document, that of the smallest id, of each group of near copies.
+
+    Different texts under one id are all kept if one of them is."""
     groups = jaccard_join.document_groups(docs)
     first = groups.where("component_id = doc_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
     return kept.unionByName(docs.where("doc_id is null"))
 
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from cadenza.llm import (context_tree, jaccard_join, language_id, licenses, mixing, multi_index, pieces, quality,
                          secrets, shards)
 
@@ -289,6 +290,13 @@ def test_near_duplicates_equal_all_pairs(spark, documents, nothing):
     assert jaccard_join.document_groups(nothing).count() == 0
 
 
+def test_different_texts_of_one_id_are_kept(spark):
+    texts = ["a first text about the harbour", "quite another one about seven wizards"]
+    rows = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (1, texts[0]), (2, texts[0])], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, rows, "").collect()
+    assert sorted(tuple(r) for r in kept) == [(1, texts[0]), (1, texts[1])]
+
+
 def test_large_regions_are_joined_exactly(spark):
     rng = np.random.default_rng(9)
     rows = {}
