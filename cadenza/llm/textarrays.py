@@ -29,14 +29,16 @@ def slices(batch: pa.RecordBatch, column: int | str, max_bytes: int) -> Iterator
         yield batch.slice(begin)
 
 
-def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of all texts, A-Z in lower case, and each text's bounds.
-    A NULL text has no bytes."""
+def text_bytes(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts and each text's bounds, with A-Z in lower case
+    if ``fold``. A NULL text has no bytes."""
     texts = pc.fill_null(texts, "")
     kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     bounds = np.frombuffer(texts.buffers()[1], kind)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = texts.buffers()[2]
     data = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]] if data is not None else np.empty(0, np.uint8)
+    if not fold:
+        return data, bounds - bounds[0]
     return data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32), bounds - bounds[0]
 
 
