@@ -8,6 +8,9 @@ measures its distance to all members: those within the radius are linked to
 it, and by the triangle inequality only members in a window of similar
 distances can still be near each other. What is left of the regions is
 regrouped into new regions and compared directly, in blocks of bounded size.
+
+Most sets that share a region are far apart. Short bit marks bound the distance
+of two sets from below, so whole sets are fetched only for pairs that may be near.
 """
 
 from __future__ import annotations
@@ -17,10 +20,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm.common import written
+from cadenza.llm.common import bind, written
 from cadenza.llm.textarrays import mixed, shingle_sets, slices
 from cadenza.operators.graph import connected_components
 
@@ -37,11 +40,39 @@ def _set_id(shingles: np.ndarray) -> int:
                      + np.uint64(len(shingles))).view(np.int64)[0]) or 1
 
 
+def _marks(shingles: np.ndarray) -> np.ndarray:
+    """Two to four bits per shingle, in whole longs. Each shingle flips one bit,
+    so two sets differ in at least as many shingles as their marks in bits."""
+    size = max(64, 1 << int(2 * len(shingles)).bit_length())
+    flips = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(flips.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def least_distance(size: Column, marks: Column, other_size: Column, other_marks: Column) -> Column:
+    """A lower bound of the Jaccard distance of two sets, from sizes and marks.
+
+    Marks of different length are folded to the shorter one, which keeps the
+    bound. They are not compared if the sizes alone already part the sets."""
+    def folded(a: Column, b: Column) -> Column:
+        half = (F.size(a) / 2).cast("int")
+        return F.when(F.size(a) > F.size(b), F.zip_with(F.slice(a, F.lit(1), half), F.slice(a, half + 1, half),
+                                                        lambda x, y: x.bitwiseXOR(y))).otherwise(a)
+
+    def bound(flips: Column) -> Column:
+        return 2 * flips / (size + other_size + flips)
+
+    flips = F.aggregate(F.zip_with(folded(marks, other_marks), folded(other_marks, marks), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                        F.lit(0), lambda total, n: total + n)
+    by_size = 1 - F.least(size, other_size) / F.greatest(size, other_size)
+    return F.when(5 * F.least(size, other_size) < 4 * F.greatest(size, other_size), by_size).otherwise(
+        F.greatest(by_size, bind(flips, bound)))
+
+
 def describe_sets(documents: DataFrame) -> DataFrame:
-    """One row per document with the size and name of its shingle set, and in
-    other rows each task's shingle counters, in parts."""
+    """One row per document with the size, name and marks of its shingle set,
+    and in other rows each task's shingle counters, in parts."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n", "node", "part", "counters"]
+        names = ["doc_id", "n", "node", "marks", "part", "counters"]
         counters = np.zeros(1 << COUNTER_BITS, np.uint8)
         for batch in batches:
             for piece in slices(batch, "text", SLICE):
@@ -51,16 +82,17 @@ def describe_sets(documents: DataFrame) -> DataFrame:
                 counters[cells] = np.minimum(counters[cells] + n, 255)
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([_set_id(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.int32()),
+                     pa.array([_set_id(s) for s in sets], pa.int64()),
+                     pa.array([_marks(s) for s in sets], pa.list_(pa.int64())), pa.nulls(len(sets), pa.int32()),
                      pa.nulls(len(sets), pa.binary())], names)
         for part in range(len(counters) // PART):
             row = counters[part * PART:(part + 1) * PART]
             if row.any():
                 yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
+                    [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.list_(pa.int64())),
                      pa.array([part], pa.int32()), pa.array([row.tobytes()], pa.binary())], names)
 
-    return documents.mapInArrow(describe, "doc_id long, n long, node long, part int, counters binary")
+    return documents.mapInArrow(describe, "doc_id long, n long, node long, marks array<long>, part int, counters binary")
 
 
 def rarity(described: DataFrame) -> np.ndarray:
@@ -226,49 +258,61 @@ def near_links(documents: DataFrame, described: DataFrame, radius: float = 0.2,
     region = Window.partitionBy("key")
     keys = region_keys(documents, rarity(described))
     pivot = F.max(F.struct("centrality", "node")).over(region)
-    regions = (keys.select("key", "node", pivot.node.alias("pivot"), F.min("node").over(region).alias("low"),
+    # Copies of a text share many keys. Regions of the same members are one
+    # region, named by a sum of hashes of its members.
+    content = F.sum(F.xxhash64("node").cast("decimal(20,0)")).over(region)
+    regions = (keys.select("node", pivot.node.alias("pivot"), F.min("node").over(region).alias("low"), content.alias("content"),
                            F.max("node").over(region).alias("high"), F.count("*").over(region).alias("members"))
-               .where("low != high").select("key", "node", "pivot", "members").distinct())
+               .where("low != high").select(F.xxhash64("content", "members", "low", "high").alias("key"), "node", "pivot", "members")
+               .distinct())
     regions = written(regions, "regions")
 
-    # Sets whose sizes differ by more than a fifth cannot be near.
-    known = described.where("part is null").groupBy("node").agg(F.first("n").alias("size"), F.min("doc_id").alias("doc_id"))
-    pairs = (regions.where("node != pivot").groupBy("pivot", "node").agg(F.max("members").alias("members"))
-             .join(known.select("node", "size"), "node")
-             .join(known.select(F.col("node").alias("pivot"), F.col("size").alias("_size")), "pivot")
-             .withColumn("alike", 5 * F.least("size", "_size") >= 4 * F.greatest("size", "_size")))
-    pairs = written(pairs, "region-pairs")
-    needed = pairs.where("alike or members > 2").select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
-    sets = written(sets_of(documents, known.join(needed, "node", "left_semi")), "region-sets")
-    measured = distances(pairs.where("alike").select("pivot", "node"), sets).distinct()
-    unlike = pairs.where("not alike").select("pivot", "node", F.lit(0.0).alias("distance"), F.lit(False).alias("linked"),
-                                             F.lit(False).alias("known"))
-    measured = written(measured.withColumn("known", F.lit(True)).unionByName(unlike), "region-distances")
-    # Only members away from the pivot, and those close enough to one of them
-    # by the triangle inequality, can have links still unknown.
+    known = (described.where("part is null").groupBy("node")
+             .agg(F.first("n").alias("size"), F.first("marks").alias("marks"), F.min("doc_id").alias("doc_id")))
+    placed = written(known.join(regions.select("node").distinct(), "node", "left_semi"), "region-marks")
+    marks = placed.select("node", "size", "marks")
+
+    def sets_for(pairs: DataFrame) -> DataFrame:
+        needed = pairs.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
+        return written(sets_of(documents, placed.join(needed, "node", "left_semi")), "region-sets")
+
+    other = marks.select(F.col("node").alias("pivot"), F.col("size").alias("_size"), F.col("marks").alias("_marks"))
+    bound = least_distance(F.col("size"), F.col("marks"), F.col("_size"), F.col("_marks"))
+    pairs = written(regions.where("node != pivot").select("pivot", "node").distinct().join(marks, "node").join(other, "pivot")
+                    .select("pivot", "node", bound.alias("distance")), "region-pairs")
+    near = pairs.where(F.col("distance") <= radius + 1e-9)
+    measured = distances(near.select("pivot", "node"), sets_for(near)).distinct().withColumn("known", F.lit(True))
+    far = pairs.where(F.col("distance") > radius + 1e-9).select("pivot", "node", "distance", F.lit(False).alias("linked"), F.lit(False).alias("known"))
+    measured = written(measured.unionByName(far), "region-distances")
+    # Of the members near the pivot, only those close enough to one away from
+    # it, by the triangle inequality, can have links still unknown.
     outer = F.min(F.when(~F.col("linked"), F.col("distance"))).over(region)
     rest = (regions.join(measured, ["pivot", "node"])
             .select("key", "node", "pivot", "distance", "linked", "known", outer.alias("outer"))
-            .where((F.col("distance") >= F.col("outer") - radius - 1e-9) | ~F.col("known"))
+            .where(F.col("distance") >= F.col("outer") - radius - 1e-9)
             .select("key", "node", "pivot", "distance", "linked", "known", F.count("*").over(region).alias("members"))
             .where("members > 1"))
     rest = written(rest, "region-rest")
 
-    small = rest.where(F.col("members") <= leaf)
-    other = small.select("key", F.col("node").alias("_node"), F.col("distance").alias("_distance"), F.col("linked").alias("_linked"),
-                         F.col("known").alias("_known"))
-    pairs = (small.drop("pivot").join(other, "key")
+    small = rest.where(F.col("members") <= leaf).drop("pivot").join(marks, "node")
+    other = small.select("key", *[F.col(c).alias(f"_{c}") for c in ("node", "distance", "linked", "known", "size", "marks")])
+    # A distance that is not known is a lower bound, which parts only members
+    # that lie closer to the pivot.
+    apart = F.col("distance") - F.col("_distance")
+    pairs = (small.join(other, "key")
              .where((F.col("_node") < F.col("node")) & ~(F.col("linked") & F.col("_linked"))
-                    & ((F.abs(F.col("_distance") - F.col("distance")) <= radius + 1e-9)
-                       | ~F.col("known") | ~F.col("_known")))
+                    & ~(F.col("_known") & (apart > radius + 1e-9)) & ~(F.col("known") & (apart < -radius - 1e-9)))
+             .where(bound <= radius + 1e-9)
              .select(F.col("_node").alias("pivot"), "node").distinct())
-    links = edges_of(measured).unionByName(edges_of(written(distances(pairs, sets), "region-distances")))
+    pairs = written(pairs, "region-pairs")
+    links = edges_of(measured).unionByName(edges_of(written(distances(pairs, sets_for(pairs)), "region-distances")))
 
     large = rest.where(F.col("members") > leaf)
     members = large.groupBy("node").agg(F.min("linked").alias("inner"), F.min("pivot").alias("pivot"))
     merged = connected_components(
         large.select("node").unionByName(large.select(F.col("pivot").alias("node"))),
         large.select(F.col("pivot").alias("src"), F.col("node").alias("dst")).distinct())
+    sets = sets_of(documents, placed.join(large.select("node").distinct(), "node", "left_semi"))
     members = written(members.join(merged, "node").join(sets, "node").select("label", "node", "inner", "shingles")
                       .dropDuplicates(["node"]),
                       "region-members")

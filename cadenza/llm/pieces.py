@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from cadenza.llm.textarrays import slices
 
 MARK = "▁"
-CHUNK = re.compile(" +[^ ]*")
+CHUNK = re.compile(f"[ {MARK}]+[^ {MARK}]*")  # the model takes a mark in a text for a space
 
 
 class ChunkEncoder:

@@ -16,6 +16,29 @@ HEX = "[0-9a-f]{16,}"
 # Long unbroken strings that a key or an identifier may be.
 LONG_WORD = "[A-Za-z0-9_+/=-]{16,}"
 KEY_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_+/=-"
+# Words that names in source code and configuration are often made of.
+NAME_WORDS = """
+access account action active address admin agent alert amount api app archive array async attribute author backup
+balance base batch block body border branch browser buffer build button cache call catalog change channel char check
+class clean client close cloud code collection color column command comment commit common compute config connection
+console container content context control convert cookie copy count country create current custom dashboard data
+database date debug default delete deploy depth description device dialog directory disk display document domain
+download driver edit element email empty enable encoding engine entity entry error event example exception execute
+export expression external factory feature field file filter find first flag folder format frame function gateway get
+global graph group handler hash header height history host image import index info init input insert install instance
+integer internal invoice item job join key label language last layer layout length level library limit line link list
+load local location log main manager map master match max memory menu merge message method metric min mode model
+module monitor month name network next node notification null number object offset open operator option order org
+output owner package page parallel parameter parse partition password path pattern payment pending platform player
+plugin point policy pool position post prefix preview price private process product profile project property
+provider proxy public query queue quick random range rate read record region register release remote remove render
+report repository request reset resource response result retry role root route rule run scale schedule schema scope
+script search second security select sequence server service session set shared signal size sort source spark speed
+sql stack stage start state static status step storage store stream string style submit summary support switch
+symbol sync system table target task template test text thread time timeout title token tool topic total track
+transaction transfer tree trigger type unique unit update upload url user utility valid value vector verify version
+video view warning web week widget width window worker wrapper write year zone
+""".split()
 KINDS = ("assign", "access", "hex", "random")
 SPAN = "array<struct<start:int,kind:int,end:int,word:string>>"
 
@@ -90,6 +113,20 @@ def labelled_strings(documents: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.max("random").alias("random")))
 
 
+def ordinary_names() -> list[str]:
+    """Made-up identifiers, constants, paths, dates and numbers, put together
+    by rule: samples of long words that are not keys."""
+    names = []
+    for i, first in enumerate(NAME_WORDS):
+        words = [first, *[NAME_WORDS[(i * step + step) % len(NAME_WORDS)] for step in (7, 31)]]
+        titled = "".join(w.capitalize() for w in words)
+        names += ["_".join(words), "-".join(words), "/".join(words), "_".join(words).upper(), titled, first + titled, f"{first}_{i % 100}"]
+    for i in range(1000):
+        number = i * 7_368_787 % 10**10
+        names += [f"{1990 + i % 50}-{i % 12 + 1:02}-{i % 28 + 1:02}", f"{number:010}", f"+{number % 97}-{number // 97 % 1000}-{number // 1000}"]
+    return names
+
+
 def fit_character_models(labelled: DataFrame, prior: int = 4) -> Column:
     """Train a first-order Markov model of characters for either label.
 
@@ -105,23 +142,30 @@ def fit_character_models(labelled: DataFrame, prior: int = 4) -> Column:
     random model is therefore half the learned one and half the even one. A
     doubled character never speaks for a key, since rulers and padding consist
     of them. Without any labelled string no ratio is above 0.
+
+    Texts hold mostly prose, which says little about names such as constants
+    and paths. The ordinary model is half one of the labelled words and half
+    one of ``ordinary_names``.
     """
     pairs = (labelled.where("word is not null and random is not null")
              .select("random", F.explode(_codes(F.col("word"))).alias("pair"))
              .where(F.col("pair").between(0, 128 * 128 - 1)).groupBy("random", "pair").count().collect())
-    counts = {label: [0] * (128 * 128) for label in (True, False)}
+    counts = {label: [0] * (128 * 128) for label in (True, False, None)}
     for row in pairs:
         counts[row["random"]][row["pair"]] = row["count"]
+    for name in ordinary_names() if pairs else []:
+        for before, after in zip(name.encode(), name[1:].encode()):
+            counts[None][before * 128 + after] += 1
     even = 1 / len(KEY_CHARACTERS)
 
-    def transition(label: bool) -> list[float]:
+    def transition(label: bool | None) -> list[float]:
         table = counts[label]
         totals = [sum(table[before * 128:before * 128 + 128]) for before in range(128)]
         share = [(sum(table[after::128]) + prior) / (sum(totals) + prior / even) for after in range(128)]
         return [(table[before * 128 + after] + prior / even * share[after]) / (totals[before] + prior / even)
                 for before in range(128) for after in range(128)]
 
-    ratio = [math.log((a + even) / 2 / b) for a, b in zip(transition(True), transition(False))]
+    ratio = [math.log((a + even) / (b + c)) for a, b, c in zip(transition(True), transition(False), transition(None))]
     for code in range(128):
         ratio[code * 129] = min(ratio[code * 129], 0.0)
     return F.split(F.lit(",".join(f"{x:.4f}" for x in ratio)), ",").cast("array<double>")

@@ -13,6 +13,7 @@ import pytest
 import sentencepiece
 
 import corpus_pipeline
+from tests.llm.conftest import prose
 from cadenza.llm import (context_tree, jaccard_join, language_id, licenses, mixing, multi_index, pieces, quality,
                          secrets, shards)
 
@@ -207,6 +208,15 @@ def test_full_texts_headers_and_identifiers_are_licences(spark):
 
 
 # All credentials below are made up for these tests.
+def test_marks_in_texts_are_encoded_as_the_library_does():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        encoder = pieces.ChunkEncoder(f.read())
+    rng = np.random.default_rng(6)
+    texts = ["".join(rng.choice(list("  ▁▁ab.é"), rng.integers(1, 9))) for _ in range(5000)]
+    flat, bounds = encoder.encode(texts)
+    assert [flat[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == encoder.model.encode(texts)
+
+
 def test_secrets_are_found_and_masked(spark, documents, nothing):
     key = "AKIA" + "ABCDEFGH12345678"
     text = f'é😀 token: secret: "abcdefghijklmnop" password="Xy12Xy12Xy12" {key} 0123456789abcdef0'
@@ -247,6 +257,23 @@ def test_unlisted_keys_are_found_in_the_table_that_trains_the_models(spark, docu
     assert masked.where("text = 'the key [SECRET] opens it'").count() >= 297
 
 
+def test_names_dates_and_numbers_are_not_keys(spark, documents):
+    rng = np.random.default_rng(5)
+    parts = ("quick sort duplicates apache catalyst optimizer harbour invoices customer billing weather forecast kernel "
+             "scheduler tensor gradient checkout basket shipping payroll employee vehicle insurance chapter paragraph").split()
+    plain = ["org/apache/spark/sql/catalyst", "MAX_CONNECTION_POOL_SIZE", "test_quick_sort_with_duplicates", "+49-170-1234567-89"]
+    for join in ("_".join, "-".join, "/".join, lambda w: "_".join(w).upper(), lambda w: "".join(x.capitalize() for x in w)):
+        plain += [join(list(rng.choice(parts, 3))) for _ in range(35)]
+    plain += [f"2024-{m:02}-17-2025-{m:02}-03" for m in range(1, 13)] + [str(10**17 // n) for n in range(3, 15)]
+    letters = list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
+    keys = ["".join(rng.choice(letters, 32)) for _ in range(200)]  # made up
+    rows = spark.createDataFrame([(1000 + i, f"see {w} here") for i, w in enumerate(plain + keys)], "doc_id long, text string")
+    found = {r.doc_id - 1000 for r in secrets.secret_report(documents.select("doc_id", "text").unionByName(rows)).where("n_random > 0").collect()}
+    wrong = [w for i, w in enumerate(plain) if i in found]
+    assert len(wrong) <= 0.02 * len(plain), wrong
+    assert sum(len(plain) + i in found for i in range(200)) >= 190
+
+
 def test_nearest_vectors_reach_nine_tenths(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(3000, 16)).astype(np.float32)
@@ -331,3 +358,20 @@ def test_capped_sources_pass_their_rest_on(spark):
     assert by["target"].round().tolist() == [3000, 4000, 2000, 1500]
     assert (abs(by["taken"] - by["target"]) <= 10).all()
     assert mixing.apply_mix(table, mixing.mixed_documents(table)).count() == mix["copies"].sum()
+
+
+def test_pipeline_keeps_clean_documents(spark, documents, tmp_path):
+    key = "AKIA" + "ABCDEFGH12345678"  # made up
+    extra = spark.createDataFrame([(300, f"{prose(9, 40)} {key} {prose(8, 40)}", "en", "s0", 1, 0)], documents.schema)
+    docs = documents.unionByName(extra).withColumn("lang_pred", documents["source"]).withColumn("lang_score", documents["row"])
+    docs.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    kept = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == docs.columns, name
+    texts = {r.doc_id: r.text for r in kept.collect()}
+    assert {100, 101} & set(texts) == {100} and 102 not in texts and 103 not in texts
+    assert "[SECRET]" in texts[300] and key not in texts[300]
+    tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in tokens} == set(texts) and all(r.ids for r in tokens)
+    assert corpus_pipeline.STAGES[3][1](spark, docs.limit(0), "").count() == 0
