@@ -17,13 +17,19 @@ from cadenza.llm.common import written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, or whose language is a mere guess."""
+    """Drop documents without a letter, or whose language is a mere guess.
+
+    A NULL text has no letter. Repeated rows share one verdict. Without any
+    labelled document, as in an empty table, all rows stay."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
     model = language_id.fit_languages(docs.where(~held_out))
-    named = language_id.predict_languages(docs, model)
     if model is None:  # nothing to learn from, so nothing to reject by
-        return named.select(*docs.columns)
-    return named.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("lang_score") >= 0.5)).select(*docs.columns)
+        return docs
+    # Other columns travel in one struct, so that none clashes with a result.
+    others = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c != "text"])
+    named = language_id.predict_languages(docs.select("text", others.alias("row")), model)
+    known = named.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("lang_score") >= 0.5))
+    return known.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,12 +52,16 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target weights."""
+    """Repeat or leave out documents so that sources reach their target weights.
+
+    Documents without a word, NULL included, have no size and stay out. An
+    empty table stays empty."""
     return mixing.apply_mix(docs, mixing.mixed_documents(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Turn texts into token ids: ``doc_id`` and ``ids``."""
+    """Turn texts into token ids: ``doc_id`` and ``ids``. A NULL or empty text
+    has no ids; repeated rows are each encoded."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode_texts(docs, model).select("doc_id", "ids")
 
