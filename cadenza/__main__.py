@@ -5,9 +5,10 @@ into a store.
     python -m cadenza run top_three_per_album --folder /data/catalogue --show 20
     python -m cadenza run weekly_top_releases --folder /data/catalogue --out /data/out/weekly
     python -m cadenza load incremental --folder /data/landing --database catalogue --store /data/store
+    python -m cadenza versions --database catalogue --store /data/store
 
-A store's tables live in Spark's catalogue. Between separate commands it must
-be a lasting one, as ``spark-submit`` configures it.
+A store is kept in its folder, so each command goes on where the last one
+stopped, with or without a lasting Spark catalogue.
 """
 
 from __future__ import annotations
@@ -83,12 +84,19 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--csv", help="where the full load exports its CSV")
     load.add_argument("--once", action="store_true", help="let the continuous load stop when it has caught up")
     load.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    versions = sub.add_parser("versions", help="list replaced table versions, which may be deleted")
+    versions.add_argument("--database", required=True, help="the store's database")
+    versions.add_argument("--store", required=True, help="folder of the store's tables")
+    versions.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
     queries = available()
     if args.command == "list":
         for name in sorted(queries):
             print(name)
         return
+    if args.command == "versions":
+        print("\n".join(TableStore(build_session(args.master), args.database, args.store).old_versions()))
+        return
     if args.command == "load":
         spark = build_session(args.master)
         run_time = args.run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

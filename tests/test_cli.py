@@ -1,9 +1,12 @@
 import subprocess
 import sys
 
+import pytest
+
 from cadenza.__main__ import available, main
 from cadenza.schemas import STORED_TABLES
-from cadenza.sinks.store import fresh_store
+from cadenza.session import fresh_folder
+from cadenza.sinks.store import TableStore, fresh_store
 from cadenza.sources.tables import TableFolder
 
 
@@ -41,3 +44,23 @@ def test_second_incremental_load_changes_only_the_ledger(spark, sf0001):
     assert len(first["new_releases"]) > len(seeded["new_releases"])
     assert [n for n in names if first[n] != second[n]] == ["pipeline_logs"]
     assert len(second["pipeline_logs"]) == len(first["pipeline_logs"]) + 2 == len(seeded["pipeline_logs"]) + 4
+
+
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_a_second_process_continues_the_store(spark, sf0001, buckets):
+    folder = fresh_folder(spark, "scheduled")
+    command = [sys.executable, "-m", "cadenza", "load", "incremental", "--folder", sf0001, "--database", "scheduled",
+               "--store", folder, "--run-time", "2024-12-31T06:00:00", "--master", "local[4]"]
+    states = []
+    for run in range(2):
+        # Only the first command says how to bucket new tables.
+        done = subprocess.run(command + (["--buckets", str(buckets)] if buckets and not run else []),
+                              capture_output=True, text=True, timeout=600)
+        assert done.returncode == 0, done.stderr[-3000:]
+        store = TableStore(spark, f"seen_{buckets}_{run}", folder)
+        states.append({t.name: sorted(map(str, store.read(t.name).collect()))
+                       for t in spark.catalog.listTables(store.database) if not t.isTemporary})
+    first, second = states
+    assert first["new_releases"] and first["track_details"]
+    assert set(first) == set(second) and [n for n in first if first[n] != second[n]] == ["pipeline_logs"]
+    assert len(second["pipeline_logs"]) == len(first["pipeline_logs"]) + 2
