@@ -3,6 +3,8 @@ repeated rows, as one long (column_name, dtype, metric, value) frame."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -10,6 +12,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from cadenza.operators.quantiles import exact_quantiles
 from cadenza.operators.ranking import head_tail
 from cadenza.operators.stats import no_nan
+from cadenza.session import shared_root
 
 QUARTILES = ((0.25, "25%"), (0.5, "50%"), (0.75, "75%"))
 
@@ -18,15 +21,29 @@ def _is_double(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, (DoubleType, FloatType))
 
 
+def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """How often each non-NULL value of each column occurs: one table of
+    ``column_name``, ``value`` (double) and ``n``.
+
+    Each column is counted by a scan of its own, which on columnar files reads
+    that column only, so no row is copied per column. Tasks count before they
+    send anything, which turns a frequent value into one row per task."""
+    counts = [df.select(no_nan(F.col(f"`{c}`")).cast("double").alias("value")).where("value is not null")
+              .groupBy("value").agg(F.count(F.lit(1)).alias("n")).select(F.lit(c).alias("column_name"), "value", "n")
+              for c in columns]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def profile(df: DataFrame, approximate: bool = False) -> DataFrame:
     """Profile every column. All columns get 'count' (non-NULL), 'nulls' and
     'distinct' (non-NULL distinct values); double columns also 'mean',
     'std' (sample), 'min', '25%', '50%', '75%' and 'max', NaN counted as
     NULL. A '*' row counts rows equal to an earlier row ('duplicates').
 
-    Counts and moments come from one aggregate pass; quartiles from one
-    distributed sort of the double columns in long form (or, with
-    ``approximate``, from Greenwald-Khanna summaries in the same pass)."""
+    Counts and moments come from one aggregate pass. Distinct counts and
+    quartiles of the double columns come from one table of value counts,
+    distinct counts of the others from one scan of each (or, with
+    ``approximate``, both from summaries in the first pass)."""
     cols = df.columns
     doubles = [c for c in cols if _is_double(df, c)]
 
@@ -36,9 +53,9 @@ def profile(df: DataFrame, approximate: bool = False) -> DataFrame:
     aggs = []
     for i, c in enumerate(cols):
         aggs += [F.count(val(c)).alias(f"c{i}"),
-                 F.count_if(val(c).isNull()).alias(f"n{i}"),
-                 (F.approx_count_distinct(val(c), 0.01) if approximate
-                  else F.count_distinct(val(c))).alias(f"d{i}")]
+                 F.count_if(val(c).isNull()).alias(f"n{i}")]
+        if approximate:
+            aggs.append(F.approx_count_distinct(val(c), 0.01).alias(f"d{i}"))
         if c in doubles:
             aggs += [F.avg(val(c)).alias(f"a{i}"), F.stddev_samp(val(c)).alias(f"s{i}"),
                      F.min(val(c)).alias(f"lo{i}"), F.max(val(c)).alias(f"hi{i}")]
@@ -49,7 +66,7 @@ def profile(df: DataFrame, approximate: bool = False) -> DataFrame:
     entries = []
     for i, c in enumerate(cols):
         dtype = df.schema[c].dataType.simpleString()
-        metrics = [("count", f"c{i}"), ("nulls", f"n{i}"), ("distinct", f"d{i}")]
+        metrics = [("count", f"c{i}"), ("nulls", f"n{i}"), *([("distinct", f"d{i}")] if approximate else [])]
         if c in doubles:
             metrics += [("mean", f"a{i}"), ("std", f"s{i}"), ("min", f"lo{i}"),
                         ("max", f"hi{i}")]
@@ -63,10 +80,18 @@ def profile(df: DataFrame, approximate: bool = False) -> DataFrame:
                                         F.lit(dtype).alias("dtype"), F.lit(name).alias("metric"),
                                         F.col(f"p{i}")[j].cast("double").alias("value")))
     out = one.select(F.inline(F.array(*entries)))
+    if not approximate:
+        found = [df.agg(F.count_distinct(F.col(f"`{c}`")).alias("n")).select(F.lit(c).alias("column_name"), "n")
+                 for c in cols if c not in doubles]
+        if doubles:
+            shared_root(df.sparkSession)
+            counted = value_counts(df, doubles).checkpoint()
+            found.append(counted.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")))
+        out = out.unionByName(
+            out.where("metric = 'count'").drop("value").join(reduce(DataFrame.unionByName, found), "column_name", "left")
+            .select("column_name", "dtype", F.lit("distinct").alias("metric"), F.coalesce("n", F.lit(0)).cast("double").alias("value")))
     if doubles and not approximate:
-        long = df.select(*[val(c).alias(c) for c in doubles]).unpivot(
-            [], doubles, "column_name", "value")
-        q = exact_quantiles(long, [q for q, _ in QUARTILES], key="column_name")
+        q = exact_quantiles(counted, [q for q, _ in QUARTILES], key="column_name", count="n")
         names = F.create_map(*[x for q_, n in QUARTILES for x in (F.lit(q_), F.lit(n))])
         dtypes = F.create_map(*[x for c in doubles
                                 for x in (F.lit(c), F.lit(df.schema[c].dataType.simpleString()))])

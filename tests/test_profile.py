@@ -91,3 +91,23 @@ def test_approximate_profile_is_close(spark, sf001):
             assert lo <= got <= hi
         else:
             assert math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_profile_of_a_column_with_one_frequent_value(spark):
+    df = spark.range(20_000).selectExpr("if(id % 10 = 0, cast(id AS double), 7.5) AS skewed", "cast(id AS string) AS name",
+                                        "cast(NULL AS double) AS nothing").repartition(5)
+    report = profile(df)
+    got = {(r.column_name, r.metric): r.value for r in report.collect()}
+    values = pd.Series([float(i) if i % 10 == 0 else 7.5 for i in range(20_000)])
+    assert [got["skewed", q] for q in ("25%", "50%", "75%")] == list(values.quantile([0.25, 0.5, 0.75]))
+    assert got["skewed", "distinct"] == 2001 and got["name", "distinct"] == 20_000 and got["nothing", "distinct"] == 0
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan  # no row is copied per column
+
+
+@pytest.mark.parametrize("quantile", [0.0, 0.1, 0.37, 0.9, 1.0])
+def test_quantiles_of_repeated_values(spark, quantile):
+    values = [1.0] * 50 + [2.0, 4.0, 8.0] + [9.0] * 7
+    long = spark.createDataFrame([("a", v) for v in values], "feature string, value double").repartition(4)
+    row = exact_quantiles(long, [quantile]).first()
+    assert math.isclose(row.value, pd.Series(values).quantile(quantile))
