@@ -18,8 +18,7 @@ from cadenza.operators.ranking import number_within_spread
 from cadenza.sources import responses as R
 
 
-def _order_desc_latest() -> Column:
-    return F.struct(*[F.col(c) for c in R.LATEST_ORDER])
+LATEST = ("fetched_at", "landed_at")
 
 
 def src_categories(responses: DataFrame) -> DataFrame:
@@ -143,12 +142,12 @@ def album_track_wide(responses: DataFrame) -> DataFrame:
 
 
 def _track_observations(responses: DataFrame) -> DataFrame:
-    """Usable track responses: id, popularity, fetched_at, landed_at and
-    body. Exact repeats stay; no use of them counts rows."""
+    """The popularity that usable track responses report: one row per id,
+    fetched_at and landed_at."""
     valid = R.valid_responses(responses, "track")
     pop = F.try_variant_get(R.parsed_body(), "$.popularity", "int")
-    return valid.select(F.col("request_key").alias("id"), pop.alias("popularity"),
-                        "fetched_at", "landed_at", "body")
+    rows = valid.select(F.col("request_key").alias("id"), pop.alias("popularity"), *LATEST, "body")
+    return R.without_ties(rows, ["id", *LATEST], ["popularity"])
 
 
 def popularity_changes(responses: DataFrame) -> DataFrame:
@@ -156,13 +155,12 @@ def popularity_changes(responses: DataFrame) -> DataFrame:
     (tracks fetched at two or more distinct times)."""
     obs = _track_observations(responses)
     earliest_first = F.struct(
-        earlier_first(F.col("fetched_at")).alias("f"),
-        F.col("landed_at"), F.col("body"))
+        earlier_first(F.col("fetched_at")).alias("f"), F.col("landed_at"))
     out = obs.groupBy(F.col("id").alias("track_id")).agg(
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
         F.max_by("popularity", earliest_first).alias("first_popularity"),
-        F.max_by("popularity", _order_desc_latest()).alias("last_popularity"),
+        F.max_by("popularity", F.struct(*LATEST)).alias("last_popularity"),
         F.count_distinct("fetched_at").alias("fetches"))
     return (out.where(F.col("fetches") >= 2)
             .select("track_id", "first_fetched_at", "last_fetched_at", "first_popularity",
@@ -176,20 +174,19 @@ def popularity_observations(responses: DataFrame, track_details: DataFrame,
     """Popularity observations per track: stored detail rows at their load
     stamp and usable track responses at their fetch time, one per instant
     (a response beats a stored row, then the later landing wins). With
-    ``keep_order_columns`` the winner's source (1 response, 0 stored),
-    landing time and body are kept for later merging."""
+    ``keep_order_columns`` the winner's source (1 response, 0 stored) and
+    landing time are kept for later merging."""
     stored = (track_details.where(F.col("id").isNotNull() & F.col("extracted_at").isNotNull())
               .select("id", F.col("extracted_at").alias("at"), "popularity",
-                      F.lit(0).alias("_src"), F.lit(None).cast("timestamp_ntz").alias("landed_at"),
-                      F.lit(None).cast("string").alias("body")))
+                      F.lit(0).alias("_src"), F.lit(None).cast("timestamp_ntz").alias("landed_at")))
     fetched = _track_observations(responses).select(
         "id", F.col("fetched_at").alias("at"), "popularity", F.lit(1).alias("_src"),
-        "landed_at", "body")
+        "landed_at")
     both = stored.unionByName(fetched)
-    order = F.struct("_src", "landed_at", "body")
+    order = F.struct("_src", "landed_at")
     if keep_order_columns:
         return (both.groupBy("id", "at")
-                .agg(F.max_by(F.struct("popularity", "_src", "landed_at", "body"), order)
+                .agg(F.max_by(F.struct("popularity", "_src", "landed_at"), order)
                      .alias("w"))
                 .select("id", "at", "w.*"))
     return both.groupBy("id", "at").agg(F.max_by("popularity", order).alias("popularity"))
@@ -262,8 +259,8 @@ def refresh_candidates(responses: DataFrame, track_details: DataFrame,
         as_of_col = as_of
     else:
         as_of_col = wall_clock(as_of)
-    fetched = (_track_observations(responses).where(F.col("fetched_at") <= as_of_col)
-               .groupBy("id").agg(F.max("fetched_at").alias("_fetched")))
+    fetched = (R.valid_responses(responses, "track").where(F.col("fetched_at") <= as_of_col)
+               .groupBy(F.col("request_key").alias("id")).agg(F.max("fetched_at").alias("_fetched")))
     stored = (track_details.where(F.col("id").isNotNull())
               .select("id", "album_id",
                       F.when(F.col("extracted_at") <= as_of_col, F.col("extracted_at"))
@@ -343,12 +340,13 @@ def album_popularity_trend(responses: DataFrame, new_releases: DataFrame) -> Dat
     with a popularity."""
     album_id = F.try_variant_get(R.parsed_body(), "$.album.id", "string")
     popularity = F.try_variant_get(R.parsed_body(), "$.popularity", "int")
-    latest = (R.valid_responses(responses, "track")
-              .select("request_key", "fetched_at", "landed_at", "body", album_id.alias("album_id"),
-                      popularity.alias("popularity"), week_start(F.to_date("fetched_at")).alias("week_start"))
-              .where("album_id is not null and popularity is not null and week_start is not null")
+    rows = (R.valid_responses(responses, "track")
+            .select("request_key", *LATEST, "body", album_id.alias("album_id"), popularity.alias("popularity"))
+            .where("album_id is not null and popularity is not null"))
+    latest = (R.without_ties(rows, ["album_id", "request_key", *LATEST], ["popularity"])
+              .withColumn("week_start", week_start(F.to_date("fetched_at"))).where("week_start is not null")
               .groupBy("album_id", "week_start", "request_key")
-              .agg(F.max_by("popularity", _order_desc_latest()).alias("popularity")))
+              .agg(F.max_by("popularity", F.struct(*LATEST)).alias("popularity")))
     weekly = latest.groupBy("album_id", "week_start").agg(
         F.count(F.lit(1)).alias("tracks"), F.avg("popularity").alias("avg_popularity"))
     stored = new_releases.groupBy("album_id").agg(F.min("album_name").alias("album_name"))

@@ -48,12 +48,21 @@ CATEGORY = "struct<id:string,name:string>"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table: its name, DDL column list, key and load stamp column."""
+    """A stored table: its name, DDL column list, key and load stamp column.
+
+    ``group`` is the part of the key whose rows stay together in one bucket of
+    a bucketed store; by default the whole key."""
 
     name: str
     ddl: str
     keys: tuple[str, ...]
     stamp: str | None = "extracted_at"
+    group: tuple[str, ...] = ()
+
+    @property
+    def placed_by(self) -> list[str]:
+        """The columns whose hash names a row's bucket."""
+        return list(self.group or self.keys)
 
     @property
     def columns(self) -> list[str]:

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza import schemas
+from cadenza.operators.ranking import top_k_per_group
+from cadenza.session import shared_root
 
 # The list each list-shaped endpoint must carry.
 LIST_PATHS = {
@@ -147,6 +149,21 @@ def latest_valid_responses(responses: DataFrame, endpoint: str | None = None,
     return out
 
 
+def without_ties(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """One row per ``keys`` with its ``values``: that of the greatest ``body``.
+
+    Rows with equal keys nearly always agree on the values, as repeated
+    landings do. So the bodies are left where they are, and read once more
+    only if some keys are disputed, for those alone."""
+    shared_root(rows.sparkSession)
+    found = rows.select(*keys, *values).distinct().checkpoint()
+    disputed = found.groupBy(*keys).count().where("count > 1").select(*keys)
+    if disputed.isEmpty():
+        return found
+    settled = top_k_per_group(rows.join(disputed, keys, "left_semi"), keys, [F.col("body").desc()], 1)
+    return found.join(disputed, keys, "left_anti").unionByName(settled.select(*keys, *values))
+
+
 def distinct_valid(responses: DataFrame, endpoint: str) -> DataFrame:
     """Usable responses of one endpoint with exact repeated rows counted once."""
     return valid_responses(responses, endpoint).dropDuplicates(list(RESPONSE_COLUMNS))

@@ -142,3 +142,39 @@ def test_history_table_is_extended_by_later_runs(spark):
     assert sorted(tuple(r) for r in got.collect()) == [
         ("a", T0, 10, h[1], False), ("a", h[1], 12, h[2], False), ("a", h[2], 10, None, True),
         ("b", h[0], 1, None, True)]
+
+
+def test_history_rewrites_only_the_buckets_of_tracks_with_news(spark):
+    from pathlib import Path
+
+    from cadenza.pipelines.history import extend_popularity_history
+    from cadenza.sinks.store import fresh_store
+
+    store = fresh_store(spark, "history-parts", buckets=8)
+    td = spark.createDataFrame([], "id string, popularity int, extracted_at timestamp_ntz")
+    h = [T0 + dt.timedelta(days=d) for d in range(4)]
+    rows = [("track", f"t{i}", h[d], h[d], f'{{"id": "t{i}", "popularity": {i + d}}}') for i in range(40) for d in (0, 2)]
+    extend_popularity_history(store, _resp(spark, rows), td)
+
+    def files():
+        folder = Path(store.location.removeprefix("file:")) / "track_popularity_history"
+        return {d.name: sorted(f.name for f in d.iterdir()) for d in folder.glob("_bucket=*")}
+
+    before = files()
+    rows.append(("track", "t7", h[1], h[3], '{"id": "t7", "popularity": 50}'))
+    got = extend_popularity_history(store, _resp(spark, rows), td)
+    after = files()
+    assert len(before) == 8 and sum(before[d] != after[d] for d in before) == 1
+    assert sorted(map(str, got.collect())) == sorted(map(str, landing.track_popularity_history(_resp(spark, rows), td).collect()))
+    assert got.where("track_id = 't7'").count() == 3
+    extend_popularity_history(store, _resp(spark, rows), td)
+    assert files() == after
+
+
+def test_popularity_moves_no_bodies(spark):
+    rows = [("track", "a", T0, T0, '{"id": "a", "popularity": 3}'), ("track", "a", T0, T0, '{"id": "a", "popularity": 5, "x": 1}'),
+            ("track", "a", T0 + dt.timedelta(days=1), T0, '{"id": "a", "popularity": 9}')]
+    got = landing.popularity_changes(_resp(spark, rows[1:]))
+    assert "body" not in got._jdf.queryExecution().executedPlan().toString()
+    # Of two responses that tie on both times, the greater body counts.
+    assert [(r.first_popularity, r.change) for r in landing.popularity_changes(_resp(spark, rows)).collect()] == [(5, 4)]
