@@ -25,7 +25,7 @@ from cadenza.pipelines.export import export_track_facts_csv
 from cadenza.pipelines.shapes import track_fact_rows
 from cadenza.session import fresh_folder
 from cadenza.sinks.store import fresh_store
-from cadenza.plans import catalog, landing, models, reports
+from cadenza.plans import artists, catalog, landing, models, reports
 from cadenza.sources import responses as landed
 from cadenza.sources.tables import TableFolder
 from cadenza.streaming import jobs as stream_jobs
@@ -340,3 +340,13 @@ def pending_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def explicit_share_by_week(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.explicit_share_by_week(TableFolder(spark, folder).track_details)
+
+
+def artist_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Written as a table of a fresh store and read back."""
+    t = TableFolder(spark, folder)
+    return artists.refresh_artist_directory(fresh_store(spark, "artists"), t.responses, t.new_releases)
+
+
+def sound_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.sound_clusters(_baseline(TableFolder(spark, folder)))

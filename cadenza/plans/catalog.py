@@ -90,14 +90,30 @@ def feature_histograms(audio_features: DataFrame, bins: int = 20) -> DataFrame:
 
 
 def market_availability(track_details: DataFrame) -> DataFrame:
-    """Distinct tracks and albums available in each market code."""
-    markets = json_string_list(F.col("available_markets"))
-    exploded = (track_details.select("id", "album_id", markets.alias("m"))
-                .where(F.col("m").isNotNull())
-                .select("id", "album_id", F.explode(F.array_distinct("m")).alias("market")))
-    return exploded.groupBy("market").agg(
-        F.count_distinct("id").alias("track_count"),
-        F.count_distinct("album_id").alias("album_count"))
+    """Distinct tracks and albums available in each market code.
+
+    Many tracks share one market list. Lists are numbered by a hash and each
+    distinct one is split once; the tracks (and albums) that have only that
+    list are counted before it is split. Just those with several lists are
+    paired with single markets, to count each once."""
+    rows = track_details.where("available_markets is not null").withColumn("list", F.xxhash64("available_markets"))
+    lists = (rows.groupBy("list").agg(F.first("available_markets").alias("text"))
+             .select("list", F.array_distinct(json_string_list(F.col("text"))).alias("markets")).where("markets is not null"))
+
+    def count(column: str) -> DataFrame:
+        held = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.min("list").alias("list"), F.max("list").alias("other"))
+        alone = (held.where("list = other").groupBy("list").agg(F.count(F.lit(1)).alias("n")).join(lists, "list")
+                 .select(F.explode("markets").alias("market"), "n"))
+        several = (rows.join(held.where("list != other").select(column), column, "left_semi").select(column, "list").distinct()
+                   .join(lists, "list").select(column, F.explode("markets").alias("market")).distinct()
+                   .groupBy("market").agg(F.count(F.lit(1)).alias("n")))
+        return alone.unionByName(several).groupBy("market").agg(F.sum("n").alias("n"))
+
+    markets = lists.select(F.explode("markets").alias("market")).distinct()
+    return (markets.join(count("id").withColumnRenamed("n", "tracks"), "market", "left")
+            .join(count("album_id").withColumnRenamed("n", "albums"), "market", "left")
+            .select("market", *[F.coalesce(c, F.lit(0)).cast("long").alias(name)
+                                for c, name in (("tracks", "track_count"), ("albums", "album_count"))]))
 
 
 def market_gaps(track_details: DataFrame) -> DataFrame:

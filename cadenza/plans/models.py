@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.operators.clusters import k_means
 from cadenza.operators.neighbours import k_nearest
 from cadenza.schemas import FEATURES
 
@@ -87,3 +88,10 @@ def similar_artists(baseline: DataFrame, k: int = 5, min_tracks: int = 5) -> Dat
     return k_nearest(artists, k).select(F.col("name").alias("artist"),
                                         F.col("rank").cast("int").alias("rank"),
                                         "neighbour", "distance")
+
+
+def sound_clusters(baseline: DataFrame, kinds: int = 8) -> DataFrame:
+    """Tracks grouped into kinds of sound by their nine standardised features:
+    the group's number and the distance to the group's mean."""
+    rows = complete_rows(baseline, need_popularity=False).select("track_id", *FEATURES)
+    return k_means(rows, "track_id", list(FEATURES), kinds)
