@@ -118,7 +118,8 @@ def rarity(described: DataFrame) -> np.ndarray:
 
 
 def region_keys(documents: DataFrame, common: np.ndarray) -> DataFrame:
-    """The rarest shingles of each set: ``key``, ``node`` and ``centrality``.
+    """The rarest shingles of each set: ``key``, ``node`` and ``rank``, which
+    packs the set's centrality (upper half) and its size.
 
     Sets of ``n`` shingles within the radius share at least four fifths of
     them, so of any ``n // 5 + 1`` shingles one is shared. Taking the first
@@ -143,15 +144,15 @@ def region_keys(documents: DataFrame, common: np.ndarray) -> DataFrame:
                     keys.append(shingles[np.argsort(order, kind="stable")[:take]])
                     nodes.append(node)
                     sizes.append(take)
-                    central.append(int(100 * order.mean()))
+                    central.append((int(100 * order.mean()) << 32) + len(shingles))
                 if len(seen) > 2_000_000:
                     seen.clear()
                 if keys:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), sizes)),
-                         pa.array(np.repeat(np.array(central, np.int32), sizes))], ["key", "node", "centrality"])
+                         pa.array(np.repeat(np.array(central, np.int64), sizes))], ["key", "node", "rank"])
 
-    return documents.select("text").mapInArrow(pick, "key long, node long, centrality int")
+    return documents.select("text").mapInArrow(pick, "key long, node long, rank long")
 
 
 def sets_of(documents: DataFrame, holders: DataFrame) -> DataFrame:
@@ -179,8 +180,9 @@ def sets_of(documents: DataFrame, holders: DataFrame) -> DataFrame:
     return documents.select("text", cell.alias("cell")).mapInArrow(pick, "node long, shingles array<long>")
 
 
-def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact overlaps of pairs of sets: adds ``linked`` and ``distance``."""
+def distances(pairs: DataFrame, pivots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Exact overlaps of pairs of sets: adds ``linked`` and ``distance``.
+    ``pivots`` holds the sets of all pivots, ``sets`` those of all nodes."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distance, linked = [], []
@@ -195,7 +197,7 @@ def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                  pa.array(linked, pa.bool_())], ["pivot", "node", "distance", "linked"])
 
     return (pairs.join(sets.withColumnRenamed("shingles", "b"), "node")
-            .join(sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("a")), "pivot")
+            .join(pivots.select(F.col("node").alias("pivot"), F.col("shingles").alias("a")), "pivot")
             .mapInArrow(measure, "pivot long, node long, distance double, linked boolean"))
 
 
@@ -257,37 +259,45 @@ def near_links(documents: DataFrame, described: DataFrame, radius: float = 0.2,
     """
     region = Window.partitionBy("key")
     keys = region_keys(documents, rarity(described))
-    pivot = F.max(F.struct("centrality", "node")).over(region)
+    pivot = F.max(F.struct("rank", "node")).over(region)
+    low_half = F.lit((1 << 32) - 1)
     # Copies of a text share many keys. Regions of the same members are one
     # region, named by a sum of hashes of its members.
     content = F.sum(F.xxhash64("node").cast("decimal(20,0)")).over(region)
-    regions = (keys.select("node", pivot.node.alias("pivot"), F.min("node").over(region).alias("low"), content.alias("content"),
+    regions = (keys.select("node", F.col("rank").bitwiseAND(low_half).alias("size"), pivot.node.alias("pivot"),
+                           pivot.rank.bitwiseAND(low_half).alias("pivot_size"), F.min("node").over(region).alias("low"), content.alias("content"),
                            F.max("node").over(region).alias("high"), F.count("*").over(region).alias("members"))
-               .where("low != high").select(F.xxhash64("content", "members", "low", "high").alias("key"), "node", "pivot", "members")
+               .where("low != high").select(F.xxhash64("content", "members", "low", "high").alias("key"), "node", "size", "pivot", "pivot_size", "members")
                .distinct())
     regions = written(regions, "regions")
 
     known = (described.where("part is null").groupBy("node")
              .agg(F.first("n").alias("size"), F.first("marks").alias("marks"), F.min("doc_id").alias("doc_id")))
-    placed = written(known.join(regions.select("node").distinct(), "node", "left_semi"), "region-marks")
+    roles = regions.groupBy("node").agg(F.max(F.col("node") == F.col("pivot")).alias("central"))
+    placed = written(known.join(roles, "node"), "region-marks")
     marks = placed.select("node", "size", "marks")
 
-    def sets_for(pairs: DataFrame) -> DataFrame:
-        needed = pairs.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
-        return written(sets_of(documents, placed.join(needed, "node", "left_semi")), "region-sets")
+    def sets_for(nodes: DataFrame) -> DataFrame:
+        return written(sets_of(documents, placed.join(nodes.distinct(), "node", "left_semi")), "region-sets")
 
-    other = marks.select(F.col("node").alias("pivot"), F.col("size").alias("_size"), F.col("marks").alias("_marks"))
+    def measure(pairs: DataFrame) -> DataFrame:
+        return distances(pairs.select("pivot", "node"), sets_for(pairs.select(F.col("pivot").alias("node"))), sets_for(pairs.select("node")))
+
+    # Sets whose sizes differ by more than a fifth cannot be near.
+    pairs = regions.where("node != pivot").select("pivot", "node", "size", "pivot_size").distinct()
+    alike = 5 * F.least("size", "pivot_size") >= 4 * F.greatest("size", "pivot_size")
+    other = placed.where("central").select(F.col("node").alias("pivot"), F.col("size").alias("_size"), F.col("marks").alias("_marks"))
     bound = least_distance(F.col("size"), F.col("marks"), F.col("_size"), F.col("_marks"))
-    pairs = written(regions.where("node != pivot").select("pivot", "node").distinct().join(marks, "node").join(other, "pivot")
-                    .select("pivot", "node", bound.alias("distance")), "region-pairs")
-    near = pairs.where(F.col("distance") <= radius + 1e-9)
-    measured = distances(near.select("pivot", "node"), sets_for(near)).distinct().withColumn("known", F.lit(True))
+    compared = pairs.where(alike).select("pivot", "node").join(marks, "node").join(other, "pivot").select("pivot", "node", bound.alias("distance"))
+    unlike = pairs.where(~alike).select("pivot", "node", (1 - F.least("size", "pivot_size") / F.greatest("size", "pivot_size")).alias("distance"))
+    pairs = written(compared.unionByName(unlike), "region-pairs")
+    measured = measure(pairs.where(F.col("distance") <= radius + 1e-9)).distinct().withColumn("known", F.lit(True))
     far = pairs.where(F.col("distance") > radius + 1e-9).select("pivot", "node", "distance", F.lit(False).alias("linked"), F.lit(False).alias("known"))
     measured = written(measured.unionByName(far), "region-distances")
     # Of the members near the pivot, only those close enough to one away from
     # it, by the triangle inequality, can have links still unknown.
     outer = F.min(F.when(~F.col("linked"), F.col("distance"))).over(region)
-    rest = (regions.join(measured, ["pivot", "node"])
+    rest = (regions.drop("size", "pivot_size").join(measured, ["pivot", "node"])
             .select("key", "node", "pivot", "distance", "linked", "known", outer.alias("outer"))
             .where(F.col("distance") >= F.col("outer") - radius - 1e-9)
             .select("key", "node", "pivot", "distance", "linked", "known", F.count("*").over(region).alias("members"))
@@ -305,7 +315,7 @@ def near_links(documents: DataFrame, described: DataFrame, radius: float = 0.2,
              .where(bound <= radius + 1e-9)
              .select(F.col("_node").alias("pivot"), "node").distinct())
     pairs = written(pairs, "region-pairs")
-    links = edges_of(measured).unionByName(edges_of(written(distances(pairs, sets_for(pairs)), "region-distances")))
+    links = edges_of(measured).unionByName(edges_of(written(measure(pairs), "region-distances")))
 
     large = rest.where(F.col("members") > leaf)
     members = large.groupBy("node").agg(F.min("linked").alias("inner"), F.min("pivot").alias("pivot"))
