@@ -69,7 +69,8 @@ def similar_artists(baseline: DataFrame, k: int = 5, min_tracks: int = 5) -> Dat
     Each feature is standardised by its mean and population deviation over
     the complete rows (a constant feature contributes 0); artist vectors
     are group means, so each artist is one row however many tracks it has,
-    and the search is exact (``operators.neighbours``)."""
+    and the search is exact for up to 512
+    artists and approximate beyond (``operators.neighbours``)."""
     rows = complete_rows(baseline, need_popularity=False)
     moments = rows.agg(*[F.avg(f).alias(f"m_{f}") for f in FEATURES],
                        *[F.stddev_pop(f).alias(f"s_{f}") for f in FEATURES]).first()
