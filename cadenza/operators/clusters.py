@@ -37,11 +37,11 @@ def k_means(points: DataFrame, key: str, columns: list[str], k: int, rounds: int
     names = [f"_x{i}" for i in range(len(columns))]
     laid = points.select(key, *scaled).checkpoint()
 
-    def gap(centre: list[float]) -> Column:
-        return reduce(add, [(F.col(n) / SCALE - F.lit(x)) * (F.col(n) / SCALE - F.lit(x)) for n, x in zip(names, centre)])
-
     def nearest(centres: list[list[float]]) -> Column:
-        return F.least(*[F.struct(gap(c).alias("gap"), F.lit(i).alias("cluster")) for i, c in enumerate(centres)], F.lit(None))
+        """The squared distance (``gap``) and number of the nearest centre, as
+        SQL text: a column object for each coordinate takes far longer to build."""
+        gaps = [" + ".join(f"power({n} / {SCALE} - ({x!r}D), 2)" for n, x in zip(names, centre)) for centre in centres]
+        return F.expr("least(" + ", ".join(f"named_struct('gap', {gap}, 'cluster', {i})" for i, gap in enumerate(gaps)) + ", null)")
 
     centres: list[list[float]] = []
     for i in range(k):

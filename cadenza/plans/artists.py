@@ -33,9 +33,11 @@ def listed_objects(values: DataFrame, name: str) -> DataFrame:
             break
         members = F.try_variant_get("value", "$", "array<variant>")
         found.append(nested.where(F.col("name") == name).select(*others, F.explode(members).alias("item")))
-        by_name = F.try_variant_get("value", "$", "map<string,variant>")
-        level = (nested.select(*others, F.explode(by_name).alias("name", "value"))
-                 .unionByName(nested.select(*others, F.lit(None).cast("string").alias("name"), F.explode(members).alias("value"))))
+        by_name = F.map_entries(F.try_variant_get("value", "$", "map<string,variant>"))
+        # One step for objects and lists keeps the number of partitions.
+        parts = F.coalesce(F.transform(by_name, lambda m: F.struct(m.key.alias("name"), m.value.alias("value"))),
+                           F.transform(members, lambda m: F.struct(F.lit(None).cast("string").alias("name"), m.alias("value"))))
+        level = nested.select(*others, F.explode(parts).alias("part")).select(*others, "part.name", "part.value")
     if not found:
         return values.limit(0).withColumnRenamed("value", "item")
     return reduce(DataFrame.unionByName, found).where(F.schema_of_variant("item").startswith("OBJECT"))
