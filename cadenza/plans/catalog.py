@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions import json_string_list, pg_array_elements, week_start
-from cadenza.operators.graph import connected_components
+from cadenza.operators.graph import connected_components, join_spread
 from cadenza.operators.ranking import top_k, top_k_per_group
 from cadenza.operators.stats import equal_width_histogram, long_format, no_nan, pearson
 from cadenza.schemas import FEATURES
@@ -201,7 +201,7 @@ def collaboration_components(track_details: DataFrame) -> DataFrame:
              .select(F.col("node").alias("src"), F.col("hub").alias("dst")))
     labels = connected_components(credits.select("node"), edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
+    return (join_spread(labels, sizes, "label", labels.count())
             .select(F.col("node").alias("artist_name"), F.col("label").alias("component"),
                     "component_size"))
 

@@ -1,10 +1,11 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from cadenza import jobs
-from cadenza.operators.graph import connected_components
+from cadenza.operators.graph import connected_components, join_spread
 from cadenza.plans import catalog
 from tests.conftest import duck_rows, same_rows
 
@@ -52,6 +53,42 @@ def test_components_against_brute_force(spark):
     assert got == label
 
 
+def _labels(spark, edges, **options):
+    """The labels found, and those of union-find."""
+    parent = {n: n for e in edges for n in e}
+
+    def root(n):
+        while parent[n] != n:
+            parent[n] = parent[parent[n]]
+            n = parent[n]
+        return n
+
+    for a, b in edges:
+        a, b = root(a), root(b)
+        parent[max(a, b)] = min(a, b)
+    found = connected_components(spark.createDataFrame([(n,) for n in parent], "node long"),
+                                 spark.createDataFrame(edges, "src long, dst long"), **options)
+    return {r.node: r.label for r in found.collect()}, {n: root(n) for n in parent}
+
+
+@pytest.mark.parametrize("hot_rows", [5, 100_000])
+def test_components_of_a_chain_and_a_giant(spark, hot_rows):
+    shuffled = random.Random(3).sample(range(300), 300)
+    chain = list(zip(shuffled, shuffled[1:]))
+    giant = [(1000 + i, 1999) for i in range(400)] + [(1000, 5000 + i) for i in range(400)]
+    found, expected = _labels(spark, chain + giant, hot_rows=hot_rows)
+    assert found == expected
+
+
+def test_rows_of_hot_keys_are_not_shuffled(spark):
+    rows = spark.range(1000).select((F.col("id") % 100 * (F.col("id") % 2)).alias("key"), "id")
+    values = spark.createDataFrame([(0, "zero"), (1, "one")], "key long, value string")
+    got = join_spread(rows, values, "key", 1000, hot_rows=50)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, rows.join(values, "key", "left").collect()), key=str)
+    shuffled = rows.join(rows.groupBy("key").count().where("count > 50"), "key", "left_anti")
+    assert shuffled.groupBy("key").count().agg(F.max("count")).head()[0] <= 50
+
+
 def test_collaboration_components_on_credits(spark):
     rows = [("t1", '{Ann,"Bob, Jr"}', "Ann"), ("t2", '{"Bob, Jr",Cy}', "Cy"),
             ("t3", "{Dee}", "Dee"), ("t4", None, None), ("t5", "{NULL,Eve}", "Eve")]
