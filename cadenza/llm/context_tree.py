@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,7 @@ from cadenza.llm.common import written
 from cadenza.llm.textarrays import slices, text_bytes, word_hashes
 
 WORD, GRAM = 0, 1
-# Bit path to each binary decision of a byte: node 1 decides the first bit,
-# node 2 or 3 the second, and so on.
-SHIFTS = np.arange(7, -1, -1)
+PACKED = "block long, kind int, part long, size long, keys binary, counts binary"
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -40,101 +38,178 @@ def weigh(estimate: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return whole, np.exp(estimate - np.log(2) - whole)
 
 
+class Nodes(NamedTuple):
+    """The nodes that decide one bit of the next byte, for contexts of one length."""
+
+    start: np.ndarray  # the first gram of each node
+    zeros: np.ndarray
+    ones: np.ndarray
+    whole: np.ndarray  # log probability of all bits seen here, mixed with longer contexts
+    own: np.ndarray  # share of the node's own estimate in that mixture
+
+
 class Subtree:
-    """All contexts that end in the same ``shared`` bytes, with their weights.
+    """Contexts of ``shared`` to ``depth`` bytes with their weights.
 
-    ``grams`` holds ``depth`` context bytes and the next byte in one number,
-    the newest byte lowest; ``counts`` how often each occurred in training (0
-    for grams that only need a score). Every gram takes part in eight binary
-    decisions in each of its contexts of ``shared`` to ``depth`` bytes.
+    ``grams`` holds distinct sorted numbers of ``depth`` context bytes, the
+    newest highest, and the next byte; ``counts`` how often each occurred in
+    training (0 for grams that only need a score). So a context's grams, and
+    those that agree on the first bits of the next byte, are neighbours. Every
+    gram takes part in eight binary decisions in each of its contexts.
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, depth: int, shared: int = 1):
-        byte = (grams & np.uint64(255)).astype(np.int64)
-        self.node = ((256 | byte[:, None]) >> (SHIFTS + 1)).ravel()
-        self.bit = ((byte[:, None] >> SHIFTS) & 1).ravel()
-        weight = np.repeat(counts.astype(np.float64), 8)
-        zeros, ones = weight * (self.bit == 0), weight * (self.bit == 1)
-        context, node = np.repeat(grams >> np.uint64(8), 8), self.node
-        self.levels = []
-        at: np.ndarray | None = None
-        for d in range(depth, shared - 1, -1):  # each level joins the nodes of the one below
-            context = context & np.uint64((1 << 8 * d) - 1)
-            _, first, up = np.unique((context << np.uint64(8)) | node.astype(np.uint64), return_index=True, return_inverse=True)
-            up = up.astype(np.int32)
-            zeros, ones = np.bincount(up, zeros), np.bincount(up, ones)
-            estimate = kt_block(zeros, ones)
-            if at is None:  # the deepest contexts have no mixture
-                at, whole, own = up, estimate, np.ones(len(estimate))
-            else:
-                at = up[at]
-                whole, own = weigh(estimate, np.bincount(up, whole))
-            self.levels.append((at, zeros, ones, own))
-            context, node = context[first], node[first]
-        self.top = {"newest": (context & np.uint64(255)).astype(np.int64), "node": node, "zeros": zeros, "ones": ones,
-                    "whole": whole}
-
-    def chances(self) -> np.ndarray:
-        """For each gram and bit, the mixed chance of that bit within the subtree."""
-        chance = np.zeros(len(self.bit))
-        for at, zeros, ones, own in self.levels:
-            hit = np.where(self.bit == 1, ones[at], zeros[at])
-            estimate = (hit + 0.5) / (zeros[at] + ones[at] + 1)
-            chance = own[at] * estimate + (1 - own[at]) * chance
-        return chance
-
-
-def gram_scores(grams: DataFrame, depth: int) -> DataFrame:
-    """The log10 probability of each gram's last byte after the bytes before it.
-
-    ``grams`` has ``key`` (see ``Subtree``) and ``n``, its count in training.
-    Contexts that end in the same two bytes are weighted together, so a common
-    byte such as the space is spread over many tasks. The driver joins these
-    parts through at most 256 * 255 numbers, one for each newest byte and node.
+        self.grams, self.shared = grams, shared
+        self.levels: list[list[Nodes]] = []  # longest contexts first
+        self.parents: list[list[np.ndarray]] = []
+        n = counts.astype(np.float64)
+        for d in range(depth, shared - 1, -1):
+            if d < depth:  # forget the oldest byte
+                shorter = (grams >> np.uint64(16) << np.uint64(8)) | (grams & np.uint64(255))
+                grams, up = np.unique(shorter, return_inverse=True)
+                n = np.bincount(up, n)
+                self.parents.append([])
+            self.levels.append([])
+            for bit in range(8):
+                start, at = self.runs(grams, bit)
+                ones = np.add.reduceat(n * self.bits(grams, bit), start)
+                zeros = np.add.reduceat(n, start) - ones
+                estimate = kt_block(zeros, ones)
+                whole, own = estimate, np.ones(len(start))
+                if d < depth:
+                    longer = self.levels[-2][bit]
+                    parent = at[up[longer.start]]
+                    self.parents[-1].append(parent)
+                    whole, own = weigh(estimate, np.bincount(parent, longer.whole))
+                self.levels[-1].append(Nodes(start, zeros, ones, whole, own))
+        self.shortest = grams
+
+    @staticmethod
+    def bits(grams: np.ndarray, bit: int) -> np.ndarray:
+        return (grams >> np.uint64(7 - bit)) & np.uint64(1)
+
+    @staticmethod
+    def runs(grams: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each node of a bit begins, and the node of every gram."""
+        node = grams >> np.uint64(8 - bit)
+        fresh = np.concatenate([[True], node[1:] != node[:-1]])
+        return np.flatnonzero(fresh), np.cumsum(fresh) - 1
+
+    def place(self, bit: int) -> tuple[np.ndarray, np.ndarray]:
+        """Newest byte and number of the nodes of the shortest contexts. Node 1
+        decides the first bit of a byte, node 2 or 3 the second, and so on."""
+        grams = self.shortest[self.levels[-1][bit].start].astype(np.int64)
+        newest = grams >> 8 * self.shared if self.shared else np.zeros_like(grams)
+        return newest & 255, (256 | grams & 255) >> (8 - bit)
+
+    def chances(self, chance: np.ndarray | None = None, rest: np.ndarray | None = None) -> np.ndarray:
+        """For each gram and bit, the mixed chance of that bit.
+
+        ``chance`` and ``rest`` give, by newest byte and node, what contexts
+        shorter than ``shared`` add to the chance of a one, and the share that
+        they leave."""
+        out = np.empty((len(self.grams), 8))
+        for bit in range(8):
+            place = self.place(bit)
+            one = np.zeros(len(place[0])) if chance is None else chance[place]
+            left = np.ones(len(place[0])) if rest is None else rest[place]
+            for depth in range(len(self.levels) - 1, -1, -1):
+                nodes = self.levels[depth][bit]
+                one = one + left * nodes.own * (nodes.ones + 0.5) / (nodes.zeros + nodes.ones + 1)
+                left = left * (1 - nodes.own)
+                if depth:
+                    parent = self.parents[depth - 1][bit]
+                    one, left = one[parent], left[parent]
+            one = one[self.runs(self.grams, bit)[1]]
+            out[:, bit] = np.where(self.bits(self.grams, bit) == 1, one, 1 - one)
+        return out
+
+
+def packed(values: np.ndarray) -> bytes:
+    """64-bit values as compressed bytes, all first bytes before all second ones."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int, kind: type = np.uint64) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * size, "zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def gathered(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of some packed rows, their summed counts, and where
+    each row's keys are among them."""
+    sizes = table["size"].to_pylist()
+    keys = np.concatenate([unpacked(*x) for x in zip(table["keys"].to_pylist(), sizes)])
+    counts = np.concatenate([unpacked(*x, np.int64) for x in zip(table["counts"].to_pylist(), sizes)])
+    keys, at = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(at, counts), np.split(at, np.cumsum(sizes)[:-1])
+
+
+def key_values(keys: DataFrame, depth: int, groups: int) -> tuple[DataFrame, int, int]:
+    """What each block must know of its keys: the training count of its words
+    and the log10 probability of the last byte of its grams.
+
+    ``keys`` are the packed keys of all blocks (see ``block_keys``). Returns
+    ``block``, ``kind``, ``part`` and the packed ``values`` in the order of the
+    keys, then the number of training words and of distinct ones. Contexts that
+    end in the same two bytes are weighted together, so a common byte such as
+    the space is spread over many tasks. The driver joins these parts through
+    at most 256 * 255 numbers, one for each newest byte and node.
     """
     shared = min(depth, 2)
-    grouped = grams.groupBy(F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * shared) - 1)))
-
-    def subtree(table: pa.Table) -> Subtree:
-        return Subtree(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy(), depth, shared)
+    grouped = keys.groupBy("kind", F.pmod(F.xxhash64("part"), F.lit(groups)))
 
     def tops(table: pa.Table) -> pa.Table:
-        return pa.table(subtree(table).top)
-
-    parts = (grouped.applyInArrow(tops, "newest long, node long, zeros double, ones double, whole double")
+        grams, counts, _ = gathered(table)
+        if table["kind"][0].as_py() == WORD:
+            columns = [[-1], [0], [float(counts.sum())], [float((counts > 0).sum())], [0.0]]
+        else:
+            tree = Subtree(grams, counts, depth, shared)
+            places = np.concatenate([np.stack(tree.place(bit)) for bit in range(8)], axis=1)
+            columns = [*places, *[np.concatenate([getattr(nodes, x) for nodes in tree.levels[-1]]) for x in ("zeros", "ones", "whole")]]
+        return pa.table(dict(zip(("newest", "node", "zeros", "ones", "whole"), columns)))
+
+    found = (grouped.applyInArrow(tops, "newest long, node long, zeros double, ones double, whole double")
              .groupBy("newest", "node").agg(F.sum("zeros"), F.sum("ones"), F.sum("whole")).collect())
     zeros, ones, below = np.zeros((3, 256, 256))
-    for newest, node, a, b, whole in parts:
-        zeros[newest, node], ones[newest, node], below[newest, node] = a, b, whole
+    tokens = known = 0
+    for newest, node, a, b, whole in found:
+        if newest < 0:
+            tokens, known = int(a), int(b)
+        else:
+            zeros[newest, node], ones[newest, node], below[newest, node] = a, b, whole
     own = np.zeros((256, 256))  # no share where the parts are this level already
     if shared == 2:
         below, own = weigh(kt_block(zeros, ones), below)
-    root = zeros.sum(axis=0), ones.sum(axis=0)
-    root_own = weigh(kt_block(*root), below.sum(axis=0))[1]
+    a, b = zeros.sum(axis=0), ones.sum(axis=0)
+    root = weigh(kt_block(a, b), below.sum(axis=0))[1]
+    chance = root * (b + 0.5) / (a + b + 1) + (1 - root) * own * (ones + 0.5) / (zeros + ones + 1)
+    rest = (1 - root) * (1 - own)
 
-    def score(table: pa.Table) -> pa.Table:
-        tree = subtree(table)
-        newest = np.repeat((table["key"].to_numpy() >> 8) & 255, 8)
-        mixed = tree.chances()
-        for at, a, b, share in (((newest, tree.node), zeros, ones, own), (tree.node, *root, root_own)):
-            estimate = (np.where(tree.bit == 1, b[at], a[at]) + 0.5) / (a[at] + b[at] + 1)
-            mixed = share[at] * estimate + (1 - share[at]) * mixed
-        return pa.table({"key": table["key"], "value": np.log10(mixed).reshape(-1, 8).sum(axis=1)})
+    def value(table: pa.Table) -> pa.Table:
+        grams, counts, places = gathered(table)
+        values = counts.astype(np.float64)
+        if table["kind"][0].as_py() == GRAM:
+            values = np.log10(Subtree(grams, counts, depth, shared).chances(chance, rest)).sum(axis=1)
+            # Nine digits are enough, and the zero bytes need no room.
+            values = ((values.view(np.uint64) + np.uint64(1 << 23)) >> np.uint64(24) << np.uint64(24)).view(np.float64)
+        return table.select(["block", "kind", "part", "size"]).append_column(
+            "values", pa.array([packed(values[at]) for at in places], pa.binary()))
 
-    return grouped.applyInArrow(score, "key long, value double")
+    return grouped.applyInArrow(value, "block long, kind int, part long, size long, values binary"), tokens, known
 
 
 def text_grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of every text with the ``depth`` bytes before it, packed into
-    one number, and the bounds of each text's grams. Zero bytes stand before
-    a text, and one after it as its end."""
+    one number (see ``Subtree``), and the bounds of each text's grams. Zero
+    bytes stand before a text, and one after it as its end."""
     data, bounds = text_bytes(texts)
     n = len(bounds) - 1
     padded = np.zeros(len(data) + n * (depth + 1), np.uint8)
     shift = np.repeat(np.arange(n) * (depth + 1) + depth, np.diff(bounds))
     padded[np.arange(len(data)) + shift] = data
     grams = np.zeros(len(padded) - depth if n else 0, np.uint64)
-    for k in range(depth + 1):
+    for k in [*range(depth - 1, -1, -1), depth]:
         grams = (grams << np.uint64(8)) | padded[k:k + len(grams)]
     starts = bounds + np.arange(n + 1) * (depth + 1)
     keep = np.ones(len(grams), bool)
@@ -143,47 +218,55 @@ def text_grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[keep], bounds + np.arange(n + 1)
 
 
+class Portion(NamedTuple):
+    """The hashed words or the grams of some texts."""
+
+    keys: np.ndarray  # distinct, sorted
+    at: np.ndarray  # the key of each word or byte
+    bounds: np.ndarray  # of each text's words or bytes
+
+
+def portions(texts: pa.Table, depth: int) -> list[tuple[pa.RecordBatch, tuple[Portion, Portion]]]:
+    """The texts in slices of about 2 MB, each with its words and its grams."""
+    out = []
+    for batch in texts.combine_chunks().to_batches():
+        for part in slices(batch, "text", 2 << 20):
+            both = []
+            for found, bounds in (word_hashes(*text_bytes(part.column("text"))), text_grams(part.column("text"), depth)):
+                keys, at = np.unique(found, return_inverse=True)
+                both.append(Portion(keys, at.astype(np.int32 if len(keys) < 1 << 31 else np.int64), bounds))
+            out.append((part, tuple(both)))
+    return out
+
+
 def block_keys(documents: DataFrame, depth: int) -> DataFrame:
     """Hashed words and grams of each block of documents, with their counts.
 
-    ``documents`` has ``block``, ``trains`` and ``text``. Returns ``block``,
-    ``kind``, ``key`` and ``n``, the count in training texts; keys that occur
-    only in other texts have 0. A task adds up what it reads of a block in
-    portions, so a key may come more than once.
+    ``documents`` has ``block``, ``trains`` and ``text``. Each block's distinct
+    keys are sorted and cut into parts by their highest bits: the two newest
+    context bytes of grams. Returns one row for each part with its ``size``,
+    packed ``keys`` and packed ``counts`` in training texts (0 for keys that
+    occur only in other texts).
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
-        size = 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for (block, kind), parts in held.items():
-                keys = np.concatenate([p[0] for p in parts])
-                keys, at = np.unique(keys, return_inverse=True)
-                n = np.bincount(at, np.concatenate([p[1] for p in parts]), len(keys)).astype(np.int64)
-                for i in range(0, len(keys), 100_000):
-                    part = keys[i:i + 100_000].view(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(part), block)), pa.array(np.full(len(part), kind, np.int32)),
-                         pa.array(part), pa.array(n[i:i + 100_000])], ["block", "kind", "key", "n"])
-            held.clear()
-
-        for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
-                blocks = part.column("block").to_numpy(zero_copy_only=False)
-                trains = part.column("trains").to_numpy(zero_copy_only=False)
-                for block in np.unique(blocks):
-                    for train in (True, False):
-                        texts = part.column("text").filter(pa.array((blocks == block) & (trains == train)))
-                        for kind, keys in ((WORD, word_hashes(*text_bytes(texts))[0]), (GRAM, text_grams(texts, depth)[0])):
-                            keys, n = np.unique(keys, return_counts=True)
-                            held.setdefault((int(block), kind), []).append((keys, n * train))
-                            size += len(keys)
-                if size > 4_000_000:
-                    yield from flush()
-                    size = 0
-        yield from flush()
-
-    return documents.select("block", "trains", "text").mapInArrow(count, "block long, kind int, key long, n long")
+    def count(table: pa.Table) -> pa.Table:
+        rows = []
+        parts = portions(table, depth)
+        for kind, shift in ((WORD, 54), (GRAM, 8 * (depth + 1 - min(depth, 2)))):
+            found = [both[kind] for _, both in parts]
+            keys = np.concatenate([p.keys for p in found])
+            n = np.concatenate([np.bincount(p.at, np.repeat(batch.column("trains").to_numpy(zero_copy_only=False), np.diff(p.bounds)), len(p.keys))
+                                for (batch, _), p in zip(parts, found)])
+            keys, at = np.unique(keys, return_inverse=True)
+            n = np.bincount(at, n, len(keys)).astype(np.int64)
+            high = (keys >> np.uint64(shift)).astype(np.int64)
+            begin = np.flatnonzero(np.concatenate([[True], high[1:] != high[:-1]])) if len(keys) else []
+            for i, j in zip(begin, [*begin[1:], len(keys)]):
+                rows.append((table["block"][0].as_py(), kind, int(high[i]), int(j - i), packed(keys[i:j]), packed(n[i:j])))
+        names = ("block", "kind", "part", "size", "keys", "counts")
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        return pa.table({name: pa.array(column, kind) for name, column, kind in zip(names, zip(*rows), kinds)})
+
+    return documents.select("block", "trains", "text").groupBy("block").applyInArrow(count, PACKED)
 
 
 def text_scores(documents: DataFrame, trains: Column, depth: int = 7, block_bytes: int = 32 << 20) -> DataFrame:
@@ -202,54 +285,38 @@ def text_scores(documents: DataFrame, trains: Column, depth: int = 7, block_byte
     are each scored and counted.
 
     No table of words or contexts is held whole anywhere: texts are dealt
-    into blocks of neighbouring ids, and each block gets the scores of just
-    the words and grams that it holds.
+    into blocks of about ``block_bytes``. Each block sends its distinct words
+    and grams once, in sorted and compressed parts, and gets back their values
+    alone, in the same order.
     """
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                             F.coalesce(trains, F.lit(False)).alias("trains"))
-    mean = rows.agg(F.avg(F.octet_length("text") + 1)).head()[0] or 1.0
-    per_block = max(1, int(block_bytes / mean))
-    rows = rows.withColumn("block", F.coalesce(F.floor(F.col("doc_id") / per_block), F.lit(-1)).cast("long"))
+    size, ends = rows.agg(F.sum(F.octet_length("text") + 1), F.sum(F.col("trains").cast("long"))).head()
+    blocks, ends = (size or 0) // block_bytes + 1, ends or 0
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     keys = written(block_keys(rows, depth), "text-keys")
-
-    ends, = rows.agg(F.sum(F.col("trains").cast("long"))).head()
-    ends = ends or 0
-    words = keys.where(F.col("kind") == WORD)
-    totals = words.groupBy("key").agg(F.sum("n").alias("n"))
-    known, tokens = totals.agg(F.sum((F.col("n") > 0).cast("long")), F.sum("n")).head()
-    tokens = (tokens or 0) + ends
-    smooth = tokens + (known or 0) + (ends > 0) + 1
-    grams = keys.where(F.col("kind") == GRAM).groupBy("key").agg(F.sum("n").alias("n"))
-    scored = gram_scores(grams, depth).select(F.lit(GRAM).alias("kind"), "key", "value", F.lit(1).alias("known"))
-    by_word = totals.select(F.lit(WORD).alias("kind"), "key", F.log10((F.col("n") + 1) / F.lit(float(smooth))).alias("value"),
-                            (F.col("n") > 0).cast("int").alias("known"))
-    slices_of = (keys.select("block", "kind", "key").distinct()
-                 .join(by_word.unionByName(scored), ["kind", "key"]))
+    values, tokens, known = key_values(keys, depth, min(64 * blocks, 1 << 16))
+    tokens += ends
+    smooth = tokens + known + (ends > 0) + 1
     end_score = float(np.log10((ends + 1) / smooth))
 
     def score(texts: pa.Table, table: pa.Table) -> pa.Table:
-        tables = {}
+        parts, out = portions(texts, depth) if len(texts) else [], []
+        tables = []
         for kind in (WORD, GRAM):
-            part = table.filter(pc.equal(table["kind"], kind))
-            key = part["key"].to_numpy().view(np.uint64)
-            order = np.argsort(key)
-            tables[kind] = key[order], part["value"].to_numpy()[order], part["known"].to_numpy()[order]
-        out = []
-        for batch in texts.combine_chunks().to_batches():
-            for part in slices(batch, "text", 2 << 20):
-                column = part.column("text")
-                sums = []
-                for kind, (found, bounds) in ((WORD, word_hashes(*text_bytes(column))), (GRAM, text_grams(column, depth))):
-                    key, value, seen = tables[kind]
-                    at = np.searchsorted(key, found)
-                    sums += [np.concatenate([[0], np.cumsum(x[at])])[bounds] for x in (value, seen)]
-                    sums.append(bounds)
-                value, seen, count, tree, _, size = map(np.diff, sums)
-                out.append(pa.table({
-                    "doc_id": part.column("doc_id"), "held_out": pc.invert(part.column("trains")),
-                    "n_tokens": count + 1, "n_known": seen.astype(np.int64) + (ends > 0),
-                    "base_score": value + end_score, "score": tree,
-                    "bits_per_byte": -tree * np.log2(10) / size}))
+            packs = table.filter(pc.equal(table["kind"], kind)).sort_by("part")
+            value = [unpacked(*x, np.float64) for x in zip(packs["values"].to_pylist(), packs["size"].to_pylist())]
+            tables.append((np.unique(np.concatenate([np.empty(0, np.uint64), *[both[kind].keys for _, both in parts]])),
+                           np.concatenate([np.empty(0), *value])))
+        for part, both in parts:
+            count, tree = (value[np.searchsorted(key, p.keys)][p.at] for (key, value), p in zip(tables, both))
+            words, size = (np.diff(p.bounds) for p in both)
+            base, seen, tree = (np.diff(np.concatenate([[0], np.cumsum(x)])[p.bounds]) for x, p in (
+                (np.log10((count + 1) / smooth), both[WORD]), (count > 0, both[WORD]), (tree, both[GRAM])))
+            out.append(pa.table({
+                "doc_id": part.column("doc_id"), "held_out": pc.invert(part.column("trains")),
+                "n_tokens": words + 1, "n_known": seen.astype(np.int64) + (ends > 0),
+                "base_score": base + end_score, "score": tree, "bits_per_byte": -tree * np.log2(10) / size}))
         return pa.concat_tables(out) if out else empty
 
     result = ("doc_id long, held_out boolean, n_tokens long, n_known long, "
@@ -257,7 +324,7 @@ def text_scores(documents: DataFrame, trains: Column, depth: int = 7, block_byte
     empty = pa.table({name: pa.array([], kind) for name, kind in (
         ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
         ("base_score", pa.float64()), ("score", pa.float64()), ("bits_per_byte", pa.float64()))})
-    return (rows.groupBy("block").cogroup(slices_of.groupBy("block")).applyInArrow(score, result)
+    return (rows.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(score, result)
             .withColumn("train_tokens", F.lit(tokens).cast("long")))
 
 
