@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +16,8 @@ from cadenza.llm.common import written
 from cadenza.llm.textarrays import slices, text_bytes, word_hashes
 
 WORD, GRAM = 0, 1
+# Log probabilities travel as whole multiples of 1 / STEPS, which pack well.
+STEPS = 1 << 26
 PACKED = "block long, kind int, part long, size long, keys binary, counts binary"
 
 
@@ -25,9 +29,23 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
             - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5) * (x + 6)))
 
 
+@lru_cache(None)
+def small_gammas(offset: float) -> np.ndarray:
+    return log_gamma(np.arange(1 << 16) + offset)
+
+
+def count_gamma(counts: np.ndarray, offset: float) -> np.ndarray:
+    """``log_gamma`` of whole counts plus an offset; most counts are small."""
+    table = small_gammas(offset)
+    out = table[np.minimum(counts, len(table) - 1).astype(np.int32)]
+    large = counts >= len(table)
+    out[large] = log_gamma(counts[large] + offset)
+    return out
+
+
 def kt_block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives all bits seen."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    return count_gamma(zeros, 0.5) + count_gamma(ones, 0.5) - count_gamma(zeros + ones, 1.0) - np.log(np.pi)
 
 
 def weigh(estimate: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,19 +153,26 @@ def unpacked(data: bytes, size: int, kind: type = np.uint64) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def gathered(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The distinct keys of some packed rows, their summed counts, and where
-    each row's keys are among them."""
-    sizes = table["size"].to_pylist()
-    keys = np.concatenate([unpacked(*x) for x in zip(table["keys"].to_pylist(), sizes)])
-    counts = np.concatenate([unpacked(*x, np.int64) for x in zip(table["counts"].to_pylist(), sizes)])
-    keys, at = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(at, counts), np.split(at, np.cumsum(sizes)[:-1])
+def gathered(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some packed rows with their summed counts. Rows are
+    merged step by step, so memory depends on the distinct keys."""
+    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    size, left = 0, len(table)
+    for n, k, c in zip(table["size"].to_pylist(), table["keys"], table["counts"]):
+        held.append((unpacked(k.as_buffer(), n), unpacked(c.as_buffer(), n, np.int64)))
+        size, left = size + n, left - 1
+        if size > max(1_000_000, len(keys)) or not left:
+            merged, at = np.unique(np.concatenate([keys, *[x for x, _ in held]]), return_inverse=True)
+            counts = np.bincount(at, np.concatenate([counts, *[x for _, x in held]])).astype(np.int64)
+            keys, size = merged, 0
+            held.clear()
+    return keys, counts
 
 
 def key_values(keys: DataFrame, depth: int, groups: int) -> tuple[DataFrame, int, int]:
     """What each block must know of its keys: the training count of its words
-    and the log10 probability of the last byte of its grams.
+    and the log10 probability of the last byte of its grams, times ``STEPS``.
 
     ``keys`` are the packed keys of all blocks (see ``block_keys``). Returns
     ``block``, ``kind``, ``part`` and the packed ``values`` in the order of the
@@ -160,7 +185,7 @@ def key_values(keys: DataFrame, depth: int, groups: int) -> tuple[DataFrame, int
     grouped = keys.groupBy("kind", F.pmod(F.xxhash64("part"), F.lit(groups)))
 
     def tops(table: pa.Table) -> pa.Table:
-        grams, counts, _ = gathered(table)
+        grams, counts = gathered(table)
         if table["kind"][0].as_py() == WORD:
             columns = [[-1], [0], [float(counts.sum())], [float((counts > 0).sum())], [0.0]]
         else:
@@ -187,14 +212,13 @@ def key_values(keys: DataFrame, depth: int, groups: int) -> tuple[DataFrame, int
     rest = (1 - root) * (1 - own)
 
     def value(table: pa.Table) -> pa.Table:
-        grams, counts, places = gathered(table)
-        values = counts.astype(np.float64)
+        grams, counts = gathered(table)
+        values = counts
         if table["kind"][0].as_py() == GRAM:
-            values = np.log10(Subtree(grams, counts, depth, shared).chances(chance, rest)).sum(axis=1)
-            # Nine digits are enough, and the zero bytes need no room.
-            values = ((values.view(np.uint64) + np.uint64(1 << 23)) >> np.uint64(24) << np.uint64(24)).view(np.float64)
-        return table.select(["block", "kind", "part", "size"]).append_column(
-            "values", pa.array([packed(values[at]) for at in places], pa.binary()))
+            exact = np.log10(Subtree(grams, counts, depth, shared).chances(chance, rest)).sum(axis=1)
+            values = np.round(exact * STEPS).astype(np.int64)
+        found = (values[np.searchsorted(grams, unpacked(k.as_buffer(), n))] for n, k in zip(table["size"].to_pylist(), table["keys"]))
+        return table.select(["block", "kind", "part", "size"]).append_column("values", pa.array(map(packed, found), pa.binary()))
 
     return grouped.applyInArrow(value, "block long, kind int, part long, size long, values binary"), tokens, known
 
@@ -218,6 +242,23 @@ def text_grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[keep], bounds + np.arange(n + 1)
 
 
+def dealt(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` by ``block``, compressed together, since both
+    passes over the texts shuffle them."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = batch.column("block").to_numpy(zero_copy_only=False)
+            order = np.argsort(blocks, kind="stable")
+            for at in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1) if len(order) else []:
+                rows, sink = batch.take(pa.array(at)), pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(rows)
+                yield pa.RecordBatch.from_arrays([pa.array([blocks[at[0]]]), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                                 ["block", "rows"])
+
+    return documents.mapInArrow(deal, "block long, rows binary")
+
+
 class Portion(NamedTuple):
     """The hashed words or the grams of some texts."""
 
@@ -226,9 +267,13 @@ class Portion(NamedTuple):
     bounds: np.ndarray  # of each text's words or bytes
 
 
-def portions(texts: pa.Table, depth: int) -> list[tuple[pa.RecordBatch, tuple[Portion, Portion]]]:
-    """The texts in slices of about 2 MB, each with its words and its grams."""
+def portions(block: pa.Table, depth: int) -> list[tuple[pa.RecordBatch, tuple[Portion, Portion]]]:
+    """The texts of a dealt block in slices of about 2 MB, each with its words
+    and its grams."""
     out = []
+    if not len(block):
+        return out
+    texts = pa.concat_tables(pa.ipc.open_stream(rows.as_buffer()).read_all() for rows in block["rows"])
     for batch in texts.combine_chunks().to_batches():
         for part in slices(batch, "text", 2 << 20):
             both = []
@@ -242,9 +287,9 @@ def portions(texts: pa.Table, depth: int) -> list[tuple[pa.RecordBatch, tuple[Po
 def block_keys(documents: DataFrame, depth: int) -> DataFrame:
     """Hashed words and grams of each block of documents, with their counts.
 
-    ``documents`` has ``block``, ``trains`` and ``text``. Each block's distinct
-    keys are sorted and cut into parts by their highest bits: the two newest
-    context bytes of grams. Returns one row for each part with its ``size``,
+    ``documents`` is the result of ``dealt``. Each block's distinct keys are
+    sorted and cut into parts by their highest bits: the two newest context
+    bytes of grams. Returns one row for each part with its ``size``,
     packed ``keys`` and packed ``counts`` in training texts (0 for keys that
     occur only in other texts).
     """
@@ -266,10 +311,10 @@ def block_keys(documents: DataFrame, depth: int) -> DataFrame:
         kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
         return pa.table({name: pa.array(column, kind) for name, column, kind in zip(names, zip(*rows), kinds)})
 
-    return documents.select("block", "trains", "text").groupBy("block").applyInArrow(count, PACKED)
+    return documents.groupBy("block").applyInArrow(count, PACKED)
 
 
-def text_scores(documents: DataFrame, trains: Column, depth: int = 7, block_bytes: int = 32 << 20) -> DataFrame:
+def text_scores(documents: DataFrame, trains: Column, depth: int = 7, block_bytes: int = 16 << 20) -> DataFrame:
     """Score whole texts by a word model and by a context tree over bytes.
 
     Both models learn from the rows where ``trains`` holds, with A-Z in lower
@@ -293,7 +338,7 @@ def text_scores(documents: DataFrame, trains: Column, depth: int = 7, block_byte
                             F.coalesce(trains, F.lit(False)).alias("trains"))
     size, ends = rows.agg(F.sum(F.octet_length("text") + 1), F.sum(F.col("trains").cast("long"))).head()
     blocks, ends = (size or 0) // block_bytes + 1, ends or 0
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    rows = dealt(rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))))
     keys = written(block_keys(rows, depth), "text-keys")
     values, tokens, known = key_values(keys, depth, min(64 * blocks, 1 << 16))
     tokens += ends
@@ -301,18 +346,18 @@ def text_scores(documents: DataFrame, trains: Column, depth: int = 7, block_byte
     end_score = float(np.log10((ends + 1) / smooth))
 
     def score(texts: pa.Table, table: pa.Table) -> pa.Table:
-        parts, out = portions(texts, depth) if len(texts) else [], []
+        parts, out = portions(texts, depth), []
         tables = []
         for kind in (WORD, GRAM):
             packs = table.filter(pc.equal(table["kind"], kind)).sort_by("part")
-            value = [unpacked(*x, np.float64) for x in zip(packs["values"].to_pylist(), packs["size"].to_pylist())]
+            value = [unpacked(*x, np.int64) for x in zip(packs["values"].to_pylist(), packs["size"].to_pylist())]
             tables.append((np.unique(np.concatenate([np.empty(0, np.uint64), *[both[kind].keys for _, both in parts]])),
-                           np.concatenate([np.empty(0), *value])))
+                           np.concatenate([np.empty(0, np.int64), *value])))
         for part, both in parts:
             count, tree = (value[np.searchsorted(key, p.keys)][p.at] for (key, value), p in zip(tables, both))
             words, size = (np.diff(p.bounds) for p in both)
             base, seen, tree = (np.diff(np.concatenate([[0], np.cumsum(x)])[p.bounds]) for x, p in (
-                (np.log10((count + 1) / smooth), both[WORD]), (count > 0, both[WORD]), (tree, both[GRAM])))
+                (np.log10((count + 1) / smooth), both[WORD]), (count > 0, both[WORD]), (tree / STEPS, both[GRAM])))
             out.append(pa.table({
                 "doc_id": part.column("doc_id"), "held_out": pc.invert(part.column("trains")),
                 "n_tokens": words + 1, "n_known": seen.astype(np.int64) + (ends > 0),

@@ -85,6 +85,12 @@ def test_context_tree_of_depth_one_matches_its_definition():
     assert np.allclose(context_tree.kt_block(np.array([2.0]), np.array([1.0])), np.log(1 / 16))
 
 
+def test_gammas_of_small_and_large_counts():
+    counts = np.array([[0.0, 7.0], [65_535.0, 65_536.0], [1e9, 3e6]])
+    expected = [[math.lgamma(x + 0.5) for x in row] for row in counts]
+    assert np.allclose(context_tree.count_gamma(counts, 0.5), expected, rtol=1e-12)
+
+
 def test_text_scores_match_a_plain_word_model(documents, nothing):
     rows = documents.collect()
     trains = {r.doc_id: r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % 7 != 2 for r in rows}
