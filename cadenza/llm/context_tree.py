@@ -267,12 +267,11 @@ class Portion(NamedTuple):
     bounds: np.ndarray  # of each text's words or bytes
 
 
-def portions(block: pa.Table, depth: int) -> list[tuple[pa.RecordBatch, tuple[Portion, Portion]]]:
+def portions(block: pa.Table, depth: int) -> Iterator[tuple[pa.RecordBatch, tuple[Portion, Portion]]]:
     """The texts of a dealt block in slices of about 2 MB, each with its words
     and its grams."""
-    out = []
     if not len(block):
-        return out
+        return
     texts = pa.concat_tables(pa.ipc.open_stream(rows.as_buffer()).read_all() for rows in block["rows"])
     for batch in texts.combine_chunks().to_batches():
         for part in slices(batch, "text", 2 << 20):
@@ -280,8 +279,7 @@ def portions(block: pa.Table, depth: int) -> list[tuple[pa.RecordBatch, tuple[Po
             for found, bounds in (word_hashes(*text_bytes(part.column("text"))), text_grams(part.column("text"), depth)):
                 keys, at = np.unique(found, return_inverse=True)
                 both.append(Portion(keys, at.astype(np.int32 if len(keys) < 1 << 31 else np.int64), bounds))
-            out.append((part, tuple(both)))
-    return out
+            yield part, tuple(both)
 
 
 def block_keys(documents: DataFrame, depth: int) -> DataFrame:
@@ -294,13 +292,14 @@ def block_keys(documents: DataFrame, depth: int) -> DataFrame:
     occur only in other texts).
     """
     def count(table: pa.Table) -> pa.Table:
-        rows = []
-        parts = portions(table, depth)
+        rows, held = [], ([], [])
+        for batch, both in portions(table, depth):
+            trains = batch.column("trains").to_numpy(zero_copy_only=False)
+            for p, counted in zip(both, held):
+                counted.append((p.keys, np.bincount(p.at, np.repeat(trains, np.diff(p.bounds)), len(p.keys)).astype(np.int32)))
         for kind, shift in ((WORD, 54), (GRAM, 8 * (depth + 1 - min(depth, 2)))):
-            found = [both[kind] for _, both in parts]
-            keys = np.concatenate([p.keys for p in found])
-            n = np.concatenate([np.bincount(p.at, np.repeat(batch.column("trains").to_numpy(zero_copy_only=False), np.diff(p.bounds)), len(p.keys))
-                                for (batch, _), p in zip(parts, found)])
+            keys, n = (np.concatenate(x) for x in zip(*held[kind]))
+            held[kind].clear()
             keys, at = np.unique(keys, return_inverse=True)
             n = np.bincount(at, n, len(keys)).astype(np.int64)
             high = (keys >> np.uint64(shift)).astype(np.int64)
@@ -346,7 +345,7 @@ def text_scores(documents: DataFrame, trains: Column, depth: int = 7, block_byte
     end_score = float(np.log10((ends + 1) / smooth))
 
     def score(texts: pa.Table, table: pa.Table) -> pa.Table:
-        parts, out = portions(texts, depth), []
+        parts, out = list(portions(texts, depth)), []
         tables = []
         for kind in (WORD, GRAM):
             packs = table.filter(pc.equal(table["kind"], kind)).sort_by("part")
