@@ -80,6 +80,7 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--database", required=True, help="the store's database")
     load.add_argument("--store", required=True, help="folder of the store's tables")
     load.add_argument("--buckets", type=int, help="hash buckets of newly created keyed tables")
+    load.add_argument("--slots", type=int, help="slots of newly created keyed tables, for joins that move no rows; needs --buckets")
     load.add_argument("--run-time", type=dt.datetime.fromisoformat, help="time stamped on loaded rows; default now (UTC)")
     load.add_argument("--csv", help="where the full load exports its CSV")
     load.add_argument("--once", action="store_true", help="let the continuous load stop when it has caught up")
@@ -100,7 +101,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "load":
         spark = build_session(args.master)
         run_time = args.run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        loaded = run_load(spark, args.name, args.folder, TableStore(spark, args.database, args.store, args.buckets),
+        loaded = run_load(spark, args.name, args.folder, TableStore(spark, args.database, args.store, args.buckets, args.slots),
                           run_time, args.csv, args.once)
         if loaded is not None:
             print(f"{args.name}: {loaded.count()} rows")
