@@ -30,6 +30,9 @@ from cadenza.operators.graph import connected_components
 SLICE = 2 << 20
 # How often shingles occur is kept in 2^22 counters, whatever the corpus.
 COUNTER_BITS, PART = 22, 1 << 16
+# Region keys are moved with 48 of a shingle's 64 bits. The few different shingles
+# that share a key only bring sets together that turn out to be far apart.
+KEY_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -95,6 +98,16 @@ def describe_sets(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(describe, "doc_id long, n long, node long, marks array<long>, part int, counters binary")
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Whole numbers as bytes: first the lowest byte of each, then the next and
+    so on. The upper ones are nearly all 0 and so take no room once compressed."""
+    return counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_counts(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
 def rarity(described: DataFrame) -> np.ndarray:
     """Roughly how common the shingles of each counter are: the logarithm of
     the summed counts, in ``2^COUNTER_BITS`` bytes."""
@@ -102,10 +115,11 @@ def rarity(described: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, row in zip(batch.column("part").to_pylist(), batch.column("counters").to_pylist()):
-                sums[part] = sums.get(part, 0) + np.frombuffer(row, np.uint8 if len(row) == PART else np.int64)
+                counts = np.frombuffer(row, np.uint8).astype(np.int64) if len(row) == PART else unpack_counts(row)
+                sums[part] = sums.get(part, 0) + counts
         for part, row in sums.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([row.astype(np.int64).tobytes()], pa.binary())], ["part", "counters"])
+                [pa.array([part], pa.int32()), pa.array([pack_counts(row)], pa.binary())], ["part", "counters"])
 
     rows = described.where("part is not null").select("part", "counters")
     # Added up per task first, so few rows per part remain to be moved.
@@ -113,7 +127,7 @@ def rarity(described: DataFrame) -> np.ndarray:
         add, "part int, counters binary")
     common = np.zeros(1 << COUNTER_BITS, np.uint8)
     for part, row in summed.toLocalIterator():
-        common[part * PART:(part + 1) * PART] = 2 * np.log2(1.0 + np.frombuffer(row, np.int64))
+        common[part * PART:(part + 1) * PART] = 2 * np.log2(1.0 + unpack_counts(row))
     return common
 
 
@@ -141,7 +155,7 @@ def region_keys(documents: DataFrame, common: np.ndarray) -> DataFrame:
                     seen.add(node)
                     order = shared.value[(shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
                     take = len(shingles) // 5 + 1
-                    keys.append(shingles[np.argsort(order, kind="stable")[:take]])
+                    keys.append(shingles[np.argsort(order, kind="stable")[:take]] & KEY_BITS)
                     nodes.append(node)
                     sizes.append(take)
                     central.append((int(100 * order.mean()) << 32) + len(shingles))

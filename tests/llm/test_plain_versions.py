@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from cadenza.llm import licenses, mixing, quality, secrets, shards
+from cadenza.llm import jaccard_join, licenses, mixing, quality, secrets, shards
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -148,3 +148,12 @@ def test_inherited_licences_equal_a_walk_up_the_folders(spark, nothing):
     assert len(found) == len(rows)
     assert {r.path: (r.license, r.origin, r.from_dir) for r in found} == {path: walk(path) for path in files}
     assert licenses.license_scan(nothing.withColumn("path", F.col("source"))).count() == 0
+
+
+def test_shingle_counters_add_up_beyond_a_byte(spark):
+    part = np.zeros(jaccard_join.PART, np.uint8)
+    part[[3, 9]] = 200, 1
+    rows = spark.createDataFrame([(2, bytearray(part.tobytes()))] * 6 + [(None, None)], "part int, counters binary").coalesce(1)
+    common = jaccard_join.rarity(rows)
+    at = 2 * jaccard_join.PART
+    assert common[at + 3] == int(2 * math.log2(1201)) and common[at + 9] == int(2 * math.log2(7)) and not common[:at].any()
