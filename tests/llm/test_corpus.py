@@ -342,6 +342,32 @@ def test_large_regions_are_joined_exactly(spark):
     assert {r.doc_id: r.component_id for r in jaccard_join.document_groups(table).collect()} == groups(rows)
 
 
+def test_texts_that_share_a_passage_are_not_compared_in_blocks(spark, monkeypatch):
+    passage = " ".join(f"shared{i}" for i in range(40))
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(70)) + (f" {passage}" if i < 160 else "")) for i in range(240)]
+    rows += [(1000 + i, rows[i][1] + " more") for i in range(0, 240, 40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    rarity, written = jaccard_join.rarity, jaccard_join.written
+    calls, blocked = [], []
+
+    def blind_at_first(described):  # as counters are that a large corpus has filled
+        calls.append(1)
+        return rarity(described) * (len(calls) > 1)
+
+    def watched(df, purpose):
+        df = written(df, purpose)
+        if purpose == "region-members":
+            blocked.append(df.count())
+        return df
+
+    monkeypatch.setattr(jaccard_join, "rarity", blind_at_first)
+    monkeypatch.setattr(jaccard_join, "written", watched)
+    described = written(jaccard_join.describe_sets(table), "shingle-sets")
+    links = jaccard_join.near_links(table, described, leaf=8, block=8)
+    assert links.selectExpr("least(src, dst)", "greatest(src, dst)").distinct().count() == 6
+    assert sum(blocked) == 0
+
+
 def test_block_links_connect_near_members_only():
     sets = [np.arange(100), np.arange(5, 105), np.arange(500, 600)]
     table = pa.table({"side": [0, 0, 0, 1, 1, 1], "node": [1, 2, 3] * 2, "shingles": [s.tolist() for s in sets] * 2})
