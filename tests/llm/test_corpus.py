@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from functools import lru_cache
@@ -15,7 +16,7 @@ import sentencepiece
 import corpus_pipeline
 from tests.llm.conftest import prose
 from cadenza.llm import (context_tree, jaccard_join, language_id, licenses, mixing, multi_index, pieces, quality,
-                         secrets, shards)
+                         secrets, shards, textarrays)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -368,6 +369,17 @@ def test_texts_that_share_a_passage_are_not_compared_in_blocks(spark, monkeypatc
     assert sum(blocked) == 0
 
 
+def test_shingling_takes_little_memory(monkeypatch):
+    monkeypatch.setattr(textarrays, "_powers", [])
+    batch = pa.record_batch({"text": [" ".join(f"w{i * j}" for j in range(500)) for i in range(1200)]})
+    tracemalloc.start()
+    for piece in textarrays.slices(batch, "text", jaccard_join.SLICE):
+        textarrays.shingle_sets(piece.column("text"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 << 20
+
+
 def test_block_links_connect_near_members_only():
     sets = [np.arange(100), np.arange(5, 105), np.arange(500, 600)]
     table = pa.table({"side": [0, 0, 0, 1, 1, 1], "node": [1, 2, 3] * 2, "shingles": [s.tolist() for s in sets] * 2})
