@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import time
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
@@ -12,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.conftest import prose
-from cadenza.llm import (context_tree, jaccard_join, language_id, licenses, mixing, multi_index, pieces, quality,
+from cadenza.llm import (common, context_tree, jaccard_join, language_id, licenses, mixing, multi_index, pieces, quality,
                          secrets, shards, textarrays)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -380,6 +382,38 @@ def test_shingling_takes_little_memory(monkeypatch):
     assert peak < 50 << 20
 
 
+def test_written_tables_leave_no_shuffle_files(spark, monkeypatch):
+    def shuffles():
+        folders = [str(f) for f in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()]
+        return {f for folder in folders for _, _, files in os.walk(folder) for f in files if f.startswith("shuffle_")}
+
+    settings = ["spark.sql.classic.shuffleDependency.fileCleanup.enabled", "spark.sql.execution.arrow.maxRecordsPerBatch"]
+    before, user = shuffles(), [spark.conf.get(name) for name in settings]
+    table = common.written(spark.range(5000).groupBy((F.col("id") % 700).alias("k")).count(), "counts")
+    for _ in range(50):  # executors remove the files a moment later
+        if not shuffles() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffles() - before and table.count() == 700
+    assert [spark.conf.get(name) for name in settings] == user
+
+
+def test_counted_keys_are_merged_in_little_memory():
+    rng = np.random.default_rng(4)
+    held = [(np.unique(rng.integers(0, 1 << 40, 300_000, np.uint64)), np.int32(i)) for i in range(10)]
+    held = [(keys, np.full(len(keys), i)) for keys, i in held] + [(np.arange(5, dtype=np.uint64), np.ones(5, np.int32))]
+    tracemalloc.start()
+    sizes = [len(keys) for keys, _ in context_tree.merged(held, 24, 1 << 17)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 << 20 and len(sizes) > 10
+    found = list(context_tree.merged(held, 24, 1 << 17))
+    keys, at = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+    assert (np.concatenate([k for k, _ in found]) == keys).all()
+    assert (np.concatenate([n for _, n in found]) == np.bincount(at, np.concatenate([n for _, n in held]))).all()
+    assert all(a[-1] >> np.uint64(24) < b[0] >> np.uint64(24) for (a, _), (b, _) in zip(found, found[1:]))
+
+
 def test_block_links_connect_near_members_only():
     sets = [np.arange(100), np.arange(5, 105), np.arange(500, 600)]
     table = pa.table({"side": [0, 0, 0, 1, 1, 1], "node": [1, 2, 3] * 2, "shingles": [s.tolist() for s in sets] * 2})
