@@ -414,6 +414,30 @@ def test_counted_keys_are_merged_in_little_memory():
     assert all(a[-1] >> np.uint64(24) < b[0] >> np.uint64(24) for (a, _), (b, _) in zip(found, found[1:]))
 
 
+def test_values_of_a_block_are_found_in_little_memory():
+    rng = np.random.default_rng(5)
+    made_up = [" ".join(map(str, rng.integers(0, 1 << 20, 1000))) for _ in range(1200)]
+    batch = pa.record_batch({"text": made_up})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    texts = pa.table({"block": [0], "rows": [sink.getvalue().to_pybytes()]})
+    found, rows = (textarrays.word_hashes(*textarrays.text_bytes(batch["text"]))[0], context_tree.text_grams(batch["text"], 7)[0]), []
+    for kind in (context_tree.WORD, context_tree.GRAM):
+        keys = np.unique(found[kind])
+        rows.append({"kind": kind, "part": 0, "size": len(keys), "values": context_tree.packed((keys >> np.uint64(1)).astype(np.int64))})
+    table, size = pa.Table.from_pylist(rows), sum(map(len, made_up))
+    tracemalloc.start()
+    ends = [0, 0]
+    for _, *both in context_tree.valued(texts, table, 7):
+        for kind, (values, _) in enumerate(both):
+            begin, ends[kind] = ends[kind], ends[kind] + len(values)
+            assert (values == found[kind][begin:ends[kind]] >> np.uint64(1)).all()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ends == [len(found[0]), size + len(made_up)] and peak < 30 * size
+
+
 def test_block_links_connect_near_members_only():
     sets = [np.arange(100), np.arange(5, 105), np.arange(500, 600)]
     table = pa.table({"side": [0, 0, 0, 1, 1, 1], "node": [1, 2, 3] * 2, "shingles": [s.tolist() for s in sets] * 2})
